@@ -68,10 +68,10 @@ def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows written per micro-batch when the live job replays the log one day-file at a time."""
+    """Rows written per micro-batch when the live job replays the archived log a few files at a time."""
     out = run_dir(spark, "batch_counts")
     archive_log(read_log(spark, table_path(root, "snapshot_log")), f"{out}/log")
-    build_snapshot(spark, f"{out}/log", out, max_files=1)
+    build_snapshot(spark, f"{out}/log", out, max_files=8)
     return spark.read.parquet(f"{out}/batch_counts")
 
 

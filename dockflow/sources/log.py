@@ -52,11 +52,22 @@ def log_day_scan(log: DataFrame, day: str | dt.date, tz: str = "UTC") -> DataFra
     return log.where(cond)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a Parquet log (file or folder), record columns first."""
+def read_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Batch read of a Parquet log (file or folder), record columns first.
+
+    Parsing JSON is the costly step and runs one task per input split. A log
+    held in fewer splits than the session has cores (a small file with few
+    row groups) is spread round-robin over the cores first; a large log has
+    far more splits than cores and is read as it is, without a shuffle.
+    """
     df = spark.read.parquet(path)
     extra = [c for c in df.columns if c not in LOG_COLUMNS]
-    return df.select(*LOG_COLUMNS, *extra)
+    df = df.select(*LOG_COLUMNS, *extra)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def kafka_options(

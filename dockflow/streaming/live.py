@@ -51,11 +51,26 @@ def snapshot_rows(readings: DataFrame, seconds: int = 10) -> DataFrame:
     return latest_per_window(readings, ("contract_name", "number"), seconds).select(*SNAPSHOT_COLUMNS)
 
 
+def spread_small(batch: DataFrame) -> DataFrame:
+    """Spread a micro-batch held in fewer partitions than cores before parsing it."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < cores:
+        return batch.repartition(cores)
+    return batch
+
+
 def overwrite_snapshot_batch(
-    snapshot_path: str, seconds: int = 10, counts_path: str | None = None, on_batch: BatchCallback | None = None
+    snapshot_path: str,
+    seconds: int = 10,
+    counts_path: str | None = None,
+    on_batch: BatchCallback | None = None,
+    city: str = "bruxelles",
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that replaces the snapshot with each batch's rows.
 
+    The batch holds raw log records; they are parsed, filtered to ``city``
+    and reduced to the newest reading per station and window.
+
     The number of rows written is observed during the write itself (no
     second pass), logged, passed to ``on_batch`` and, with ``counts_path``,
     appended to a small Parquet table of ``(batch_id, rows)``.
@@ -63,7 +78,8 @@ def overwrite_snapshot_batch(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         obs = Observation(f"snapshot_rows_{batch_id}")
-        rows = snapshot_rows(batch, seconds).observe(obs, F.count(F.lit(1)).alias("rows"))
+        readings = live_readings(spread_small(batch), city)
+        rows = snapshot_rows(readings, seconds).observe(obs, F.count(F.lit(1)).alias("rows"))
         rows.write.mode("overwrite").parquet(snapshot_path)
         n = int(obs.get.get("rows", 0))
         log.info("live snapshot batch %s: %s rows", batch_id, n)
@@ -90,9 +106,10 @@ def live_snapshot_stream(
     on_batch: BatchCallback | None = None,
 ) -> StreamingQuery:
     """Start the live snapshot job; the checkpoint makes a restart resume where it stopped."""
-    readings = live_readings(log_stream, city)
     writer = (
-        readings.writeStream.foreachBatch(overwrite_snapshot_batch(snapshot_path, seconds, counts_path, on_batch))
+        log_stream.writeStream.foreachBatch(
+            overwrite_snapshot_batch(snapshot_path, seconds, counts_path, on_batch, city)
+        )
         .option("checkpointLocation", checkpoint)
     )
     return stream_trigger(writer, every, available_now).start()
