@@ -221,8 +221,13 @@ def frame_equal(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool = Fa
             for v in rec:
                 if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
                     vals.append(None)
-                elif isinstance(v, pd.Timestamp):
-                    vals.append(v.to_pydatetime())
+                elif isinstance(v, (pd.Timestamp, dt.datetime)):
+                    t = pd.Timestamp(v)
+                    if t.tzinfo is not None:
+                        t = t.tz_convert("UTC").tz_localize(None)
+                    vals.append(t.to_pydatetime())
+                elif isinstance(v, (bytes, bytearray, memoryview)):
+                    vals.append(bytes(v))
                 else:
                     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
                         v = v.item()
