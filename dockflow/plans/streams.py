@@ -112,3 +112,31 @@ def windowed_latest_update_mode(spark: SparkSession, root: str, city: str = "bru
     readings = live_readings(_log_stream(spark, table_path(root, "snapshot_log")), city)
     finish(windowed.windowed_latest_updates(readings, f"{out}/emitted", f"{out}/checkpoint", available_now=True))
     return windowed.last_emissions(spark.read.parquet(f"{out}/emitted")).select(*windowed.WINDOWED_COLUMNS)
+
+
+def live_snapshot_caught_up(spark: SparkSession, log_path: str, out: str, every: str = "10 seconds") -> str:
+    """Run the live job on its processing-time trigger until it has caught up, then stop it."""
+    stream = _log_stream(spark, log_path)
+    q = live_snapshot_stream(stream, f"{out}/snapshot", f"{out}/checkpoint", every=every,
+                             counts_path=f"{out}/batch_counts")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    err = q.exception()
+    if err is not None:
+        raise err
+    return f"{out}/snapshot"
+
+
+def stream_trigger(spark: SparkSession, root: str) -> DataFrame:
+    """The live snapshot produced by the 10-second trigger once it has caught up with the log."""
+    folder = live_snapshot_caught_up(spark, table_path(root, "snapshot_log"), run_dir(spark, "stream_trigger"))
+    return _snapshot_scan(spark, folder)
+
+
+def resume_live_snapshot(spark: SparkSession, log_path: str, out: str) -> DataFrame:
+    """Start (or resume from the checkpoint in ``out``) the live job over what has arrived."""
+    finish(live_snapshot_stream(_log_stream(spark, log_path), f"{out}/snapshot", f"{out}/checkpoint",
+                                available_now=True, counts_path=f"{out}/batch_counts"))
+    return _snapshot_scan(spark, f"{out}/snapshot")

@@ -67,3 +67,12 @@ def ensure_tables(spark: SparkSession, database: str, location: str) -> list[str
         f"USING parquet PARTITIONED BY (ingest_day) LOCATION '{location}/bikes'"
     )
     return [f"{database}.stations", f"{database}.bikes"]
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return r["data_type"]
+    raise ValueError(f"{table} has no location")
