@@ -35,15 +35,39 @@ def parse_json_array(df: DataFrame, col: str = "text", out: str = "elements") ->
 def explode_snapshot(df: DataFrame, col: str = "elements") -> DataFrame:
     """One row per array element with its 0-based ``pos``; null or empty arrays give none."""
     rest = [c for c in df.columns if c != col]
-    return df.select(*rest, F.posexplode(col).alias("pos", "element"))
+    exploded = df.select(*rest, F.posexplode_outer(col).alias("pos", "element"))
+    return exploded.where(F.col("pos").isNotNull())
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a batch frame held in fewer partitions than cores, before costly parsing.
+
+    JSON parsing runs one task per input partition. A log in fewer splits
+    than the session has cores (a small file with few row groups, a small
+    micro-batch) is spread round-robin first; a large log has far more splits
+    than cores and is left alone, without a shuffle. Streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def log_elements(log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Elements of every usable message: timestamp, partition, offset, pos, element."""
+    """Elements of every usable message: timestamp, partition, offset, pos, element.
+
+    The explode keeps empty messages as one null row and drops it after the
+    generator. A plain ``posexplode`` would let the optimizer infer a
+    non-empty-array filter and push it, with the whole JSON split inlined,
+    below the projection, so every message would be split twice.
+    """
     keep = ["timestamp", "partition", "offset", *[c for c in carry if c not in ("timestamp", "partition", "offset")]]
-    return log.select(*keep, json_array_elements(decoded_text("value")).alias("elements")).select(
-        *keep, F.posexplode("elements").alias("pos", "element")
-    )
+    source = spread_small(log.select(*keep, "value"))
+    split = source.select(*keep, json_array_elements(decoded_text("value")).alias("elements"))
+    exploded = split.select(*keep, F.posexplode_outer("elements").alias("pos", "element"))
+    return exploded.where(F.col("pos").isNotNull())
 
 
 def parse_station_json(df: DataFrame, col: str = "element", schema: T.StructType = READING_FIELDS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.payload import decoded_text, is_json_object, json_array_elements
 from dockflow.functions.timeparts import utc_date
 from dockflow.operators.latest import current_by_station
-from dockflow.operators.parse import log_elements
+from dockflow.operators.parse import log_elements, spread_small
 
 # Rows per block of an ordered scan; a block is the largest unit one task orders.
 SCAN_BLOCK_ROWS = 1 << 20
@@ -24,7 +24,7 @@ SCAN_BLOCK_MS = 3_600_000
 
 def message_elements(log: DataFrame) -> DataFrame:
     """The log with ``city`` (decoded key) and ``elements`` (null unless a JSON array)."""
-    return log.withColumn("city", decoded_text("key")).withColumn(
+    return spread_small(log).withColumn("city", decoded_text("key")).withColumn(
         "elements", json_array_elements(decoded_text("value"))
     )
 

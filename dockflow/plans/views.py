@@ -21,6 +21,7 @@ from dockflow.operators.filters import filter_contract_eq
 from dockflow.operators.ids import fact_ids
 from dockflow.operators.parse import log_elements
 from dockflow.operators.parse import parse_readings as _parse
+from dockflow.schemas import BATCH_READING_FIELDS
 from dockflow.session import read_table, table_path
 from dockflow.sources.catalog import catalog_json_scan as _catalog_scan
 from dockflow.sources.catalog import station_list_scan as _list_scan
@@ -99,21 +100,26 @@ def log_day_scan(spark: SparkSession, root: str) -> DataFrame:
 # Rollups -----------------------------------------------------------------
 
 
+def fact_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with only the seven fields the hourly facts need."""
+    return _parse(log(spark, root), BATCH_READING_FIELDS)
+
+
 def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return rollup.hourly_rollup(readings(spark, root))
+    return rollup.hourly_rollup(fact_readings(spark, root))
 
 
 def hourly_rollup_all_cities(spark: SparkSession, root: str) -> DataFrame:
-    return rollup.hourly_rollup(readings(spark, root), contracts=None)
+    return rollup.hourly_rollup(fact_readings(spark, root), contracts=None)
 
 
 def hourly_rollup_local_time(spark: SparkSession, root: str) -> DataFrame:
-    return rollup.hourly_rollup(readings(spark, root), tz=LOCAL_TZ)
+    return rollup.hourly_rollup(fact_readings(spark, root), tz=LOCAL_TZ)
 
 
 def multi_day_facts(log_df: DataFrame, contracts=("bruxelles", "namur"), tz: str = "UTC") -> DataFrame:
     """Hourly facts of every ingest day of a log, each day's messages apart."""
-    r = _parse(log_df).withColumn("ingest_day", local_date("timestamp", tz))
+    r = _parse(log_df, BATCH_READING_FIELDS).withColumn("ingest_day", local_date("timestamp", tz))
     return rollup.hourly_rollup(r, contracts=contracts, tz=tz, extra_keys=("ingest_day",))
 
 
@@ -123,7 +129,7 @@ def multi_day_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def day_facts(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
     """Hourly facts of one ingest day: the day's messages only."""
-    return rollup.hourly_rollup(_parse(_day_scan(log(spark, root), day, "UTC")))
+    return rollup.hourly_rollup(_parse(_day_scan(log(spark, root), day, "UTC"), BATCH_READING_FIELDS))
 
 
 def surrogate_id(spark: SparkSession, root: str) -> DataFrame:

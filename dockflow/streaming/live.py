@@ -51,14 +51,6 @@ def snapshot_rows(readings: DataFrame, seconds: int = 10) -> DataFrame:
     return latest_per_window(readings, ("contract_name", "number"), seconds).select(*SNAPSHOT_COLUMNS)
 
 
-def spread_small(batch: DataFrame) -> DataFrame:
-    """Spread a micro-batch held in fewer partitions than cores before parsing it."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < cores:
-        return batch.repartition(cores)
-    return batch
-
-
 def overwrite_snapshot_batch(
     snapshot_path: str,
     seconds: int = 10,
@@ -78,7 +70,7 @@ def overwrite_snapshot_batch(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         obs = Observation(f"snapshot_rows_{batch_id}")
-        readings = live_readings(spread_small(batch), city)
+        readings = live_readings(batch, city)
         rows = snapshot_rows(readings, seconds).observe(obs, F.count(F.lit(1)).alias("rows"))
         rows.write.mode("overwrite").parquet(snapshot_path)
         n = int(obs.get.get("rows", 0))
