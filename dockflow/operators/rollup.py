@@ -51,3 +51,33 @@ def hourly_rollup(
     kept = filter_contract_in(readings, contracts)
     dated = with_date_hour(kept, tz)
     return hourly_facts(dated, (*extra_keys, "date", "contract_name", "number", "hour"))
+
+
+def empty_full_counts(
+    readings: DataFrame, contracts: Iterable[str] | None = ("bruxelles", "namur"), tz: str = "UTC"
+) -> DataFrame:
+    """Per station and hour: readings, readings with no bike, readings with no free dock.
+
+    A rider meets an empty station when ``available_bikes`` is 0 and a full
+    one when ``available_bike_stands`` is 0; ``known_bikes`` and
+    ``known_stands`` count the readings where each value is present.
+    """
+    dated = with_date_hour(filter_contract_in(readings, contracts), tz)
+    bikes, stands = F.col("available_bikes"), F.col("available_bike_stands")
+    return dated.groupBy("date", "contract_name", "number", "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(bikes).alias("known_bikes"),
+        F.count(F.when(bikes == 0, 1)).alias("empty"),
+        F.count(stands).alias("known_stands"),
+        F.count(F.when(stands == 0, 1)).alias("full"),
+    )
+
+
+def city_hourly_totals(facts: DataFrame) -> DataFrame:
+    """Per city, date and hour: stations reporting and their summed capacity, bikes and free docks."""
+    return facts.groupBy("date", "contract_name", "hour").agg(
+        F.count("number").alias("stations"),
+        F.sum("bike_stands").alias("capacity"),
+        F.sum("mean_available_bikes").alias("bikes"),
+        F.sum("mean_available_stands").alias("free_docks"),
+    )

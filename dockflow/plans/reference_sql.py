@@ -164,6 +164,19 @@ HOURLY_ROLLUP_ALL_CITIES = _rollup("contract_name IS NOT NULL")
 HOURLY_ROLLUP_LOCAL_TIME = _rollup(TWO_CITIES, tz="Europe/Brussels")
 MULTI_DAY_ROLLUP = _rollup(TWO_CITIES, ingest_day=True)
 
+STATION_EMPTY_FULL_HOURS = f"""WITH {READINGS_CTE}
+SELECT CAST({_utc('last_update')} AS DATE) AS date, contract_name, number,
+       CAST(hour({_utc('last_update')}) AS INTEGER) AS hour, count(*) AS readings,
+       count(available_bikes) AS known_bikes, count(*) FILTER (WHERE available_bikes = 0) AS empty,
+       count(available_bike_stands) AS known_stands, count(*) FILTER (WHERE available_bike_stands = 0) AS full
+FROM readings WHERE {TWO_CITIES}
+GROUP BY ALL"""
+
+CITY_HOURLY_AVAILABILITY = f"""WITH facts AS ({HOURLY_ROLLUP})
+SELECT date, contract_name, hour, count(number) AS stations, sum(bike_stands) AS capacity,
+       sum(mean_available_bikes) AS bikes, sum(mean_available_stands) AS free_docks
+FROM facts GROUP BY date, contract_name, hour"""
+
 _WINDOW_START = "timezone('UTC', make_timestamp(epoch_us(\"timestamp\") - epoch_us(\"timestamp\") % 10000000))"
 
 LATEST_PER_WINDOW = f"""WITH {READINGS_CTE},
@@ -510,4 +523,6 @@ REFERENCE_SQL = {
     "history_conflicting_repeats": HISTORY_CONFLICTING_REPEATS,
     "history_orphans": HISTORY_ORPHANS,
     "station_card_job": STATION_CARD_JOB,
+    "station_empty_full_hours": STATION_EMPTY_FULL_HOURS,
+    "city_hourly_availability": CITY_HOURLY_AVAILABILITY,
 }

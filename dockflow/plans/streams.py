@@ -72,7 +72,7 @@ def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "batch_counts")
     archive_log(read_log(spark, table_path(root, "snapshot_log")), f"{out}/log")
     build_snapshot(spark, f"{out}/log", out, max_files=8)
-    return spark.read.parquet(f"{out}/batch_counts")
+    return spark.read.parquet(f"{out}/batch_counts").select("batch_id", "rows")
 
 
 def snapshot_cards(snapshot: DataFrame, requests: DataFrame) -> DataFrame:

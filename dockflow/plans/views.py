@@ -127,6 +127,16 @@ def multi_day_rollup(spark: SparkSession, root: str) -> DataFrame:
     return multi_day_facts(log(spark, root))
 
 
+def station_empty_full_hours(spark: SparkSession, root: str) -> DataFrame:
+    """How often each Brussels and Namur station was empty or full, hour by hour."""
+    return rollup.empty_full_counts(fact_readings(spark, root))
+
+
+def city_hourly_availability(spark: SparkSession, root: str) -> DataFrame:
+    """City-wide capacity, bikes and free docks per UTC hour, summed over the hourly facts."""
+    return rollup.city_hourly_totals(hourly_rollup(spark, root))
+
+
 def day_facts(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
     """Hourly facts of one ingest day: the day's messages only."""
     return rollup.hourly_rollup(_parse(_day_scan(log(spark, root), day, "UTC"), BATCH_READING_FIELDS))

@@ -65,7 +65,7 @@ def overwrite_snapshot_batch(
 
     The number of rows written is observed during the write itself (no
     second pass), logged, passed to ``on_batch`` and, with ``counts_path``,
-    appended to a small Parquet table of ``(batch_id, rows)``.
+    stored in a small Parquet table of ``(rows, batch_id)`` partitioned by batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -76,9 +76,10 @@ def overwrite_snapshot_batch(
         n = int(obs.get.get("rows", 0))
         log.info("live snapshot batch %s: %s rows", batch_id, n)
         if counts_path is not None:
+            # One folder per batch, replaced on a retry, so a batch is never counted twice.
             spark = batch.sparkSession
-            spark.createDataFrame([(int(batch_id), n)], "batch_id long, rows long").write.mode("append").parquet(
-                counts_path
+            spark.createDataFrame([(n,)], "rows long").write.mode("overwrite").parquet(
+                f"{counts_path}/batch_id={int(batch_id)}"
             )
         if on_batch is not None:
             on_batch(int(batch_id), n)

@@ -67,14 +67,15 @@ def windowed_latest_to_parquet(
 def windowed_latest_updates(
     readings: DataFrame, path: str, checkpoint: str, every: str = "10 seconds", available_now: bool = False
 ) -> StreamingQuery:
-    """Update-mode run: every emission is appended with its ``batch_id``.
+    """Update-mode run: every emission is stored under its ``batch_id``.
 
     The newest state of a window is its emission with the greatest batch id;
     see :func:`last_emissions`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("append").parquet(path)
+        # One folder per batch, replaced on a retry, so emissions are never doubled.
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
     writer = windowed_latest(readings).writeStream.outputMode("update").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)
