@@ -79,13 +79,22 @@ def parse_station_json(df: DataFrame, col: str = "element", schema: T.StructType
     """
     rest = [c for c in df.columns if c != col]
     parsed = df.select(*rest, F.from_json(F.col(col), schema).alias("_reading"))
+    return flatten_reading(parsed, "_reading", schema)
+
+
+def flatten_reading(df: DataFrame, col: str, schema: T.StructType = READING_FIELDS) -> DataFrame:
+    """Lift the parsed struct's fields to columns beside the others.
+
+    ``last_update`` arrives in epoch milliseconds and leaves as a timestamp.
+    """
+    rest = [c for c in df.columns if c != col]
     fields = []
     for f in schema.fields:
-        c = F.col("_reading." + f.name)
+        c = F.col(f"{col}.{f.name}")
         if f.name == "last_update":
             c = epoch_ms_to_timestamp(c)
         fields.append(c.alias(f.name))
-    return parsed.select(*rest, *fields)
+    return df.select(*rest, *fields)
 
 
 def parse_readings(

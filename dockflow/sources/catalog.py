@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.payload import is_json_object, json_array_elements
+from dockflow.operators.catalog import union_catalogs
 from dockflow.operators.filters import tag_city
 from dockflow.schemas import CATALOG_FIELDS
 
@@ -49,10 +50,7 @@ def read_catalog_files(spark: SparkSession, paths_by_city: Mapping[str, str | It
         plist = [paths] if isinstance(paths, str) else list(paths)
         text = spark.read.text(plist, wholetext=True)
         frames.append(tag_city(text.select(F.input_file_name().alias("path"), F.col("value").alias("body")), city))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("path", "city", "body")
+    return union_catalogs(*frames).select("path", "city", "body")
 
 
 def station_list_scan(lists: DataFrame, body: str = "body", path: str = "path") -> DataFrame:
