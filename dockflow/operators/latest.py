@@ -112,18 +112,10 @@ def distinct_station_reports(readings: DataFrame) -> DataFrame:
 
 def newest_row_frame(pdf: pd.DataFrame, order: Sequence[str] = NEWEST_ORDER) -> pd.DataFrame:
     """Frame function: the one newest row of a group (null lowest in every column)."""
-    if pdf.empty:
+    if len(pdf) <= 1:
         return pdf
-    keys = []
-    for c in order:
-        s = pdf[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            s = s.astype("int64").where(s.notna())
-        keys.append(pd.Series(s, index=pdf.index).isna().map(lambda b: 0 if b else 1))
-        keys.append(s)
-    ranked = pd.DataFrame({f"k{i}": k for i, k in enumerate(keys)}, index=pdf.index)
-    best = ranked.sort_values(list(ranked.columns), ascending=True, na_position="first", kind="mergesort").index[-1]
-    return pdf.loc[[best]]
+    ranked = pdf.sort_values(list(order), ascending=True, na_position="first", kind="mergesort")
+    return ranked.iloc[[-1]]
 
 
 def _ship_by_value(fn) -> None:
@@ -142,19 +134,29 @@ def grouped_map_per_window(
     schema: T.StructType | str | None = None,
     keys: Sequence[str] = ("contract_name", "number"),
     seconds: int = 10,
+    slice_seconds: int = 3600,
 ) -> DataFrame:
     """Apply a pandas frame function to each station and tumbling window.
 
     The extension point for per-group logic that built-in aggregates cannot
-    express. Each group (one station, one 10-second window) is small by
-    construction. The window is not an output column.
+    express. ``fn`` sees the rows of one station and one window. Spark ships
+    one Arrow group per station and time slice (an hour by default, a whole
+    number of windows), and the windows of a slice are handed to ``fn`` one by
+    one inside the Python worker; this keeps Spark's per-group overhead off
+    every small window while a group stays bounded by the slice length. The
+    window is not an output column.
     """
+    if slice_seconds % seconds:
+        raise ValueError("slice_seconds must be a whole number of windows")
     out_schema = schema if schema is not None else readings.schema
-    with_window = readings.withColumn("_window", window_start("timestamp", seconds))
     cols = readings.columns
+    sliced = readings.withColumn("_window", window_start("timestamp", seconds)).withColumn(
+        "_slice", window_start("timestamp", slice_seconds)
+    )
     _ship_by_value(fn)
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf[cols])
+    def per_slice(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [fn(group[cols]) for _, group in pdf.groupby("_window", sort=False)]
+        return pd.concat(parts, ignore_index=True) if parts else pdf[cols].iloc[0:0]
 
-    return with_window.groupBy(*keys, "_window").applyInPandas(per_group, out_schema)
+    return sliced.groupBy(*keys, "_slice").applyInPandas(per_slice, out_schema)
