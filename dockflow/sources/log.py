@@ -115,23 +115,28 @@ def _stream_path(path: str) -> str:
 def log_stream_source(
     spark: SparkSession,
     path: str,
-    starting: str = "earliest",
+    starting: str | dt.datetime = "earliest",
     fail_on_data_loss: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Tail a Parquet file log as a stream with the declared record schema.
 
-    ``starting='latest'`` delivers only files that arrive after the query
-    first starts. File logs have no offsets to lose; ``fail_on_data_loss``
-    applies to Kafka (see :func:`kafka_stream_source`).
+    ``starting='latest'`` (or an instant) delivers only messages of files
+    written after that moment, filtered on the file's modification time,
+    which Spark uses to skip older files. The source's own file log in the
+    checkpoint remembers every file it has seen, so a query resuming from a
+    checkpoint should use the default start and then picks up exactly the
+    files that arrived while it was stopped. File logs have no offsets to
+    lose; ``fail_on_data_loss`` applies to Kafka (see
+    :func:`kafka_stream_source`).
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
-    if starting == "latest":
-        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
-        reader = reader.option("modifiedAfter", now).option("timeZone", "UTC")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     df = reader.parquet(_stream_path(path))
+    if starting != "earliest":
+        since = dt.datetime.now(dt.timezone.utc) if starting == "latest" else starting
+        df = df.where(F.col("_metadata.file_modification_time") > _ts_literal(since.astimezone(dt.timezone.utc)))
     return df.select(*LOG_COLUMNS)
 
 

@@ -96,3 +96,17 @@ def test_snapshot_scan_reads_every_part_file(spark, tmp_path):
     got = snapshot_scan(spark, path)
     assert got.count() == 50
     assert got.agg(F.countDistinct("number")).first()[0] == 50
+
+
+def test_latest_start_skips_files_already_in_the_log(spark, tmp_path):
+    import time
+
+    log_path, out = str(tmp_path / "log"), str(tmp_path / "out")
+    write_log(spark, [message(0, at(1), [station(1, last_update=ms(at(0)))])], log_path)
+    time.sleep(1.5)
+    stream = log_stream_source(spark, log_path, starting="latest")
+    time.sleep(1.5)
+    write_log(spark, [message(1, at(2), [station(2, last_update=ms(at(0)))])], log_path)
+    q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", out + "_ckpt")
+    finish(q.trigger(availableNow=True).start())
+    assert [r["offset"] for r in spark.read.parquet(out).collect()] == [1]
