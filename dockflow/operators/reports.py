@@ -193,3 +193,48 @@ def station_activity_summary(readings: DataFrame) -> DataFrame:
         F.max("_last").alias("last_seen"),
         F.sum("_closed").cast("long").alias("closed"),
     )
+
+
+def station_status_changes(readings: DataFrame) -> DataFrame:
+    """Reports where a station's status differs from its previous report's status.
+
+    Reports are the distinct ``(contract_name, number, last_update)`` of the
+    readings, each with the status of its earliest reading. They are ordered
+    per station by ``last_update`` in day blocks: inside a day the previous
+    report comes from a window, and a day's first report takes the last
+    report of the station's previous day from a small table of day summaries.
+    Only changes between two known statuses are listed.
+    """
+    known = readings.where(
+        F.col("contract_name").isNotNull() & F.col("number").isNotNull() & F.col("last_update").isNotNull()
+    )
+    reports = known.groupBy("contract_name", "number", "last_update").agg(
+        F.min_by("status", F.struct("timestamp", "partition", "offset", "pos")).alias("status")
+    ).withColumn("_day", utc_date("last_update"))
+    station = ["contract_name", "number"]
+    days = reports.groupBy(*station, "_day").agg(
+        F.max("last_update").alias("_day_last_at"), F.max_by("status", "last_update").alias("_day_last_status")
+    )
+    day_w = Window.partitionBy(*station).orderBy("_day")
+    prev_day = days.select(
+        *station, "_day",
+        F.lag("_day_last_at").over(day_w).alias("_prev_day_at"),
+        F.lag("_day_last_status").over(day_w).alias("_prev_day_status"),
+    )
+    in_w = Window.partitionBy(*station, "_day").orderBy("last_update")
+    within = reports.withColumn("_prev_at", F.lag("last_update").over(in_w)).withColumn(
+        "_prev_status", F.lag("status").over(in_w)
+    )
+    joined = within.join(prev_day, [*station, "_day"], "left")
+    first_of_day = F.col("_prev_at").isNull()
+    prev_at = F.when(first_of_day, F.col("_prev_day_at")).otherwise(F.col("_prev_at"))
+    prev_status = F.when(first_of_day, F.col("_prev_day_status")).otherwise(F.col("_prev_status"))
+    return joined.where(
+        prev_at.isNotNull() & prev_status.isNotNull() & F.col("status").isNotNull() & (prev_status != F.col("status"))
+    ).select(
+        *station,
+        prev_at.alias("previous_update"),
+        F.col("last_update"),
+        prev_status.alias("from_status"),
+        F.col("status").alias("to_status"),
+    )

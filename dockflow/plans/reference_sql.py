@@ -287,6 +287,19 @@ FROM ranked WHERE rn = 1""",
 FROM ranked WHERE rn = 1 AND last_update IS NOT NULL AND epoch_ms("timestamp") - epoch_ms(last_update) > 3600000""",
 )
 
+STATION_STATUS_CHANGES = f"""WITH {READINGS_CTE},
+reports AS (
+  SELECT contract_name, number, last_update, arg_min(status, [epoch_us("timestamp"), "partition", "offset", pos]) AS status
+  FROM readings WHERE contract_name IS NOT NULL AND number IS NOT NULL AND last_update IS NOT NULL
+  GROUP BY contract_name, number, last_update
+),
+ordered AS (
+  SELECT *, lag(last_update) OVER w AS previous_update, lag(status) OVER w AS from_status
+  FROM reports WINDOW w AS (PARTITION BY contract_name, number ORDER BY last_update)
+)
+SELECT contract_name, number, previous_update, last_update, from_status, status AS to_status
+FROM ordered WHERE from_status IS NOT NULL AND status IS NOT NULL AND from_status <> status"""
+
 CONTRACT_NAME_VARIANTS = f"""WITH {READINGS_CTE}
 SELECT city, contract_name, count(*) AS n
 FROM readings WHERE key IS NOT NULL AND contract_name IS NOT NULL AND contract_name <> city
@@ -525,4 +538,5 @@ REFERENCE_SQL = {
     "station_card_job": STATION_CARD_JOB,
     "station_empty_full_hours": STATION_EMPTY_FULL_HOURS,
     "city_hourly_availability": CITY_HOURLY_AVAILABILITY,
+    "station_status_changes": STATION_STATUS_CHANGES,
 }

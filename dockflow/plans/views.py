@@ -217,6 +217,11 @@ def contract_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return reports.contract_name_variants(readings(spark, root, carry=("key",)))
 
 
+def station_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every OPEN/CLOSED flip between consecutive reports of a station."""
+    return reports.station_status_changes(readings(spark, root))
+
+
 def station_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_activity_summary(readings(spark, root))
 
