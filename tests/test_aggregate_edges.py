@@ -144,3 +144,16 @@ def test_station_cards_answer_every_listed_name(spark):
     gone = cards["999 - GONE"]
     assert (gone["found"], gone["available_bikes"], gone["is_open"], gone["has_banking"], gone["has_bonus"]) == (
         False, None, False, False, False)
+
+
+def test_status_changes_cross_day_blocks(spark):
+    from dockflow.operators.reports import station_status_changes
+
+    day = dt.datetime(2024, 1, 1, 23, 59, tzinfo=dt.timezone.utc)
+    reports = [(day, "OPEN"), (day + dt.timedelta(seconds=30), "CLOSED"), (day + dt.timedelta(minutes=2), "CLOSED"),
+               (day + dt.timedelta(days=2), "OPEN"), (day + dt.timedelta(days=2, minutes=1), None)]
+    # The same report repeated in a later poll must not count as a change.
+    records = [message(i, t + dt.timedelta(seconds=5), [station(1, status=s, last_update=ms(t))]) for i, (t, s) in enumerate(reports)]
+    records.append(message(9, day + dt.timedelta(days=3), [station(1, status="OPEN", last_update=ms(reports[3][0]))]))
+    got = sorted((r["from_status"], r["to_status"], r["last_update"]) for r in station_status_changes(parse_readings(log_df(spark, records))).collect())
+    assert got == [("CLOSED", "OPEN", reports[3][0].replace(tzinfo=None)), ("OPEN", "CLOSED", reports[1][0].replace(tzinfo=None))]
