@@ -30,7 +30,10 @@ def json_array_elements(text) -> Column:
     object key, keeps the fast split with null written as ``null``.
     """
     t = _col(text)
-    fast = F.from_json(t, "array<string>")
+    # Spark's reader stops after the first complete value; text after the
+    # closing bracket means the message is not one JSON array.
+    one_array = t.rlike(r"\]\s*$")
+    fast = F.when(one_array, F.from_json(t, "array<string>"))
     needs_exact = F.exists(
         fast, lambda e: e.isNull() | ~(e.startswith("{") & e.endswith("}"))
     )

@@ -27,13 +27,14 @@ def test_decoding_replaces_each_maximal_bad_subsequence(spark):
 
 def test_array_elements_keep_exact_json_text(spark):
     texts = ['[{"a":1,"b":{"c":2}}, 7, null, "str", [1,2], true]', "[]", "[1,2", '{"a":1}', None,
-             '[{"a":1,"a":2}, null]']
+             '[{"a":1,"a":2}, null]', "[1] x", ' [1]\n ']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(json_array_elements("t")).collect()]
     assert [json.loads(e) for e in got[0]] == [{"a": 1, "b": {"c": 2}}, 7, None, "str", [1, 2], True]
     assert got[1] == []
     assert got[2] is None and got[3] is None and got[4] is None
     assert [json.loads(e) for e in got[5]] == [{"a": 2}, None]
+    assert got[6] is None and got[7] == ["1"]
 
 
 def test_unusable_messages_give_no_rows_and_are_reported(spark):
