@@ -137,9 +137,11 @@ def upsert_facts(spark: SparkSession, history_path: str, facts: DataFrame) -> Da
     history = history_read(spark, history_path)
     start = _next_id(history)
     facts = facts.select(*FACT_KEY, "bike_stands", "mean_available_bikes", "mean_available_stands").checkpoint()
+    # The dates a day's facts touch: the day itself and the dates of stale stations.
     dates = [r[0] for r in facts.select("date").distinct().collect()]
-    cond = F.col("date").isin([x for x in dates if x is not None]) if any(x is not None for x in dates) else F.lit(False)
-    if any(x is None for x in dates):
+    known = [d for d in dates if d is not None]
+    cond = F.col("date").isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
         cond = cond | F.col("date").isNull()
     touched = history.where(cond)
     merged = replace_keys(touched, facts).unionByName(fact_ids(facts, start).select(*FACT_COLUMNS))
