@@ -110,3 +110,25 @@ def test_latest_start_skips_files_already_in_the_log(spark, tmp_path):
     q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", out + "_ckpt")
     finish(q.trigger(availableNow=True).start())
     assert [r["offset"] for r in spark.read.parquet(out).collect()] == [1]
+
+
+def test_snapshot_scan_waits_for_a_complete_folder(spark, tmp_path):
+    import glob
+    import os
+    import shutil
+
+    import pytest
+
+    from dockflow.schemas import SNAPSHOT_SCHEMA
+
+    written, partial = str(tmp_path / "written"), str(tmp_path / "partial")
+    rows = [(at(1).replace(tzinfo=None), 1, "bruxelles", "001", True, False, 10, 5, 5, "OPEN", at(0).replace(tzinfo=None))]
+    spark.createDataFrame(rows, SNAPSHOT_SCHEMA).write.parquet(written)
+    # A folder holding data files but no commit marker yet, as during a replacement.
+    os.makedirs(partial)
+    for f in glob.glob(os.path.join(written, "*.parquet")):
+        shutil.copy(f, partial)
+    with pytest.raises(TimeoutError):
+        snapshot_scan(spark, partial, attempts=2, wait_seconds=0.1)
+    open(os.path.join(partial, "_SUCCESS"), "w").close()
+    assert snapshot_scan(spark, partial, attempts=2, wait_seconds=0.1).count() == 1
