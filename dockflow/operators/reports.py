@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.payload import decoded_text, is_json_object, json_array_elements
-from dockflow.functions.timeparts import utc_date
+from dockflow.functions.timeparts import local_date, local_hour, utc_date
 from dockflow.operators.latest import current_by_station
 from dockflow.operators.parse import log_elements, spread_small
 
@@ -195,46 +195,86 @@ def station_activity_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def station_status_changes(readings: DataFrame) -> DataFrame:
-    """Reports where a station's status differs from its previous report's status.
-
-    Reports are the distinct ``(contract_name, number, last_update)`` of the
-    readings, each with the status of its earliest reading. They are ordered
-    per station by ``last_update`` in day blocks: inside a day the previous
-    report comes from a window, and a day's first report takes the last
-    report of the station's previous day from a small table of day summaries.
-    Only changes between two known statuses are listed.
-    """
+def station_reports(readings: DataFrame, values=("status", "available_bikes")) -> DataFrame:
+    """Distinct reports ``(contract_name, number, last_update)`` with values of their earliest reading."""
     known = readings.where(
         F.col("contract_name").isNotNull() & F.col("number").isNotNull() & F.col("last_update").isNotNull()
     )
-    reports = known.groupBy("contract_name", "number", "last_update").agg(
-        F.min_by("status", F.struct("timestamp", "partition", "offset", "pos")).alias("status")
-    ).withColumn("_day", utc_date("last_update"))
+    earliest = F.struct("timestamp", "partition", "offset", "pos")
+    firsts = known.groupBy("contract_name", "number", "last_update").agg(
+        F.min_by(F.struct(*values), earliest).alias("_v")
+    )
+    return firsts.select("contract_name", "number", "last_update", "_v.*")
+
+
+def with_previous_report(reports: DataFrame, values=("status", "available_bikes")) -> DataFrame:
+    """Add ``previous_update`` and ``previous_<value>`` from each station's previous report.
+
+    Reports are ordered per station by ``last_update`` in day blocks: inside
+    a day the previous report comes from a window, and a day's first report
+    takes the last report of the station's previous day from a small table
+    of day summaries. No station is ever gathered whole into one task.
+    """
     station = ["contract_name", "number"]
-    days = reports.groupBy(*station, "_day").agg(
-        F.max("last_update").alias("_day_last_at"), F.max_by("status", "last_update").alias("_day_last_status")
+    dated = reports.withColumn("_day", utc_date("last_update"))
+    days = dated.groupBy(*station, "_day").agg(
+        F.max("last_update").alias("_day_last_at"),
+        *[F.max_by(v, "last_update").alias(f"_day_last_{v}") for v in values],
     )
     day_w = Window.partitionBy(*station).orderBy("_day")
     prev_day = days.select(
         *station, "_day",
         F.lag("_day_last_at").over(day_w).alias("_prev_day_at"),
-        F.lag("_day_last_status").over(day_w).alias("_prev_day_status"),
+        *[F.lag(f"_day_last_{v}").over(day_w).alias(f"_prev_day_{v}") for v in values],
     )
     in_w = Window.partitionBy(*station, "_day").orderBy("last_update")
-    within = reports.withColumn("_prev_at", F.lag("last_update").over(in_w)).withColumn(
-        "_prev_status", F.lag("status").over(in_w)
-    )
+    within = dated.withColumn("_prev_at", F.lag("last_update").over(in_w))
+    for v in values:
+        within = within.withColumn(f"_prev_{v}", F.lag(v).over(in_w))
     joined = within.join(prev_day, [*station, "_day"], "left")
     first_of_day = F.col("_prev_at").isNull()
-    prev_at = F.when(first_of_day, F.col("_prev_day_at")).otherwise(F.col("_prev_at"))
-    prev_status = F.when(first_of_day, F.col("_prev_day_status")).otherwise(F.col("_prev_status"))
-    return joined.where(
-        prev_at.isNotNull() & prev_status.isNotNull() & F.col("status").isNotNull() & (prev_status != F.col("status"))
-    ).select(
-        *station,
-        prev_at.alias("previous_update"),
-        F.col("last_update"),
-        prev_status.alias("from_status"),
-        F.col("status").alias("to_status"),
+    out = joined.withColumn("previous_update", F.when(first_of_day, F.col("_prev_day_at")).otherwise(F.col("_prev_at")))
+    for v in values:
+        out = out.withColumn(
+            f"previous_{v}", F.when(first_of_day, F.col(f"_prev_day_{v}")).otherwise(F.col(f"_prev_{v}"))
+        )
+    return out.select(*reports.columns, "previous_update", *[f"previous_{v}" for v in values])
+
+
+def station_status_changes(readings: DataFrame) -> DataFrame:
+    """Reports where a station's status differs from its previous report's status.
+
+    Reports are the distinct ``(contract_name, number, last_update)`` of the
+    readings, each with the status of its earliest reading. Only changes
+    between two known statuses are listed.
+    """
+    paired = with_previous_report(station_reports(readings, ("status",)), ("status",))
+    changed = (
+        F.col("previous_update").isNotNull() & F.col("previous_status").isNotNull() & F.col("status").isNotNull()
+        & (F.col("previous_status") != F.col("status"))
+    )
+    return paired.where(changed).select(
+        "contract_name", "number", "previous_update", "last_update",
+        F.col("previous_status").alias("from_status"), F.col("status").alias("to_status"),
+    )
+
+
+def station_rebalancing_flows(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Bikes gained and lost per station and hour, between consecutive distinct reports.
+
+    Each report with a known bike count is compared with the station's
+    previous report that has one; a rise counts as bikes gained and a fall as
+    bikes lost, in the date and hour of the later report. ``changes`` counts
+    the reports whose count moved.
+    """
+    reports = station_reports(readings, ("available_bikes",)).where(F.col("available_bikes").isNotNull())
+    paired = with_previous_report(reports, ("available_bikes",)).where(F.col("previous_update").isNotNull())
+    delta = F.col("available_bikes") - F.col("previous_available_bikes")
+    dated = paired.withColumn("_delta", delta).withColumn("date", local_date("last_update", tz)).withColumn(
+        "hour", local_hour("last_update", tz)
+    )
+    return dated.groupBy("date", "contract_name", "number", "hour").agg(
+        F.sum(F.greatest(F.col("_delta"), F.lit(0))).cast("long").alias("gained"),
+        F.sum(F.greatest(-F.col("_delta"), F.lit(0))).cast("long").alias("lost"),
+        F.count(F.when(F.col("_delta") != 0, 1)).alias("changes"),
     )

@@ -300,6 +300,24 @@ ordered AS (
 SELECT contract_name, number, previous_update, last_update, from_status, status AS to_status
 FROM ordered WHERE from_status IS NOT NULL AND status IS NOT NULL AND from_status <> status"""
 
+STATION_REBALANCING_FLOWS = f"""WITH {READINGS_CTE},
+reports AS (
+  SELECT contract_name, number, last_update,
+         arg_min(available_bikes, [epoch_us("timestamp"), "partition", "offset", pos]) AS bikes
+  FROM readings WHERE contract_name IS NOT NULL AND number IS NOT NULL AND last_update IS NOT NULL
+  GROUP BY contract_name, number, last_update
+),
+ordered AS (
+  SELECT *, bikes - lag(bikes) OVER (PARTITION BY contract_name, number ORDER BY last_update) AS delta
+  FROM reports WHERE bikes IS NOT NULL
+)
+SELECT CAST({_utc('last_update')} AS DATE) AS date, contract_name, number,
+       CAST(hour({_utc('last_update')}) AS INTEGER) AS hour,
+       CAST(sum(greatest(delta, 0)) AS BIGINT) AS gained, CAST(sum(greatest(-delta, 0)) AS BIGINT) AS lost,
+       count(*) FILTER (WHERE delta <> 0) AS changes
+FROM ordered WHERE delta IS NOT NULL
+GROUP BY ALL"""
+
 CONTRACT_NAME_VARIANTS = f"""WITH {READINGS_CTE}
 SELECT city, contract_name, count(*) AS n
 FROM readings WHERE key IS NOT NULL AND contract_name IS NOT NULL AND contract_name <> city
@@ -539,4 +557,5 @@ REFERENCE_SQL = {
     "station_empty_full_hours": STATION_EMPTY_FULL_HOURS,
     "city_hourly_availability": CITY_HOURLY_AVAILABILITY,
     "station_status_changes": STATION_STATUS_CHANGES,
+    "station_rebalancing_flows": STATION_REBALANCING_FLOWS,
 }

@@ -222,6 +222,11 @@ def station_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_status_changes(readings(spark, root))
 
 
+def station_rebalancing_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes gained and lost per station and UTC hour, for seeing where bikes pile up or run out."""
+    return reports.station_rebalancing_flows(readings(spark, root))
+
+
 def station_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_activity_summary(readings(spark, root))
 

@@ -157,3 +157,16 @@ def test_status_changes_cross_day_blocks(spark):
     records.append(message(9, day + dt.timedelta(days=3), [station(1, status="OPEN", last_update=ms(reports[3][0]))]))
     got = sorted((r["from_status"], r["to_status"], r["last_update"]) for r in station_status_changes(parse_readings(log_df(spark, records))).collect())
     assert got == [("CLOSED", "OPEN", reports[3][0].replace(tzinfo=None)), ("OPEN", "CLOSED", reports[1][0].replace(tzinfo=None))]
+
+
+def test_rebalancing_flows_pair_reports_across_midnight(spark):
+    from dockflow.operators.reports import station_rebalancing_flows
+
+    t0 = dt.datetime(2024, 1, 1, 23, 50, tzinfo=dt.timezone.utc)
+    reports = [(t0, 5), (t0 + dt.timedelta(minutes=5), None), (t0 + dt.timedelta(minutes=20), 2),
+               (t0 + dt.timedelta(minutes=25), 9), (t0 + dt.timedelta(minutes=30), 9)]
+    records = [message(i, t + dt.timedelta(seconds=3), [station(1, bikes=b, last_update=ms(t))]) for i, (t, b) in enumerate(reports)]
+    got = {(r["date"], r["hour"]): (r["gained"], r["lost"], r["changes"])
+           for r in station_rebalancing_flows(parse_readings(log_df(spark, records))).collect()}
+    # 5 -> 2 after midnight skips the report without a count; then 2 -> 9 and 9 -> 9.
+    assert got == {(dt.date(2024, 1, 2), 0): (7, 3, 2)}
