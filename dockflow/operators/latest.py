@@ -80,9 +80,9 @@ def current_by_name(
     if columns is None:
         skip = set(keys) | {"partition", "offset", "pos"}
         columns = [c for c in readings.columns if c not in skip]
-    order_col = newest_order(order)
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_col)).alias(c) for c in columns]
-    return known.groupBy(*keys).agg(*aggs)
+    ordered = known.select(*keys, *columns, newest_order(order).alias("_order"))
+    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_order"))).alias(c) for c in columns]
+    return ordered.groupBy(*keys).agg(*aggs)
 
 
 def sort_by_name_recency(readings: DataFrame) -> DataFrame:
