@@ -19,6 +19,22 @@ def decoded_text(value) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def _ends_as_array(t: Column) -> Column:
+    """Spark's JSON reader stops after the first complete value; text after
+    the closing bracket means the message is not one JSON array."""
+    return t.rlike(r"\]\s*$")
+
+
+def json_array_size(text) -> Column:
+    """Number of top-level elements when ``text`` is one JSON array, else null.
+
+    Counts without building the element texts, for reports that only need
+    how many readings a message holds.
+    """
+    t = _col(text)
+    return F.when(_ends_as_array(t), F.json_array_length(t))
+
+
 def json_array_elements(text) -> Column:
     """JSON text of each top-level element when ``text`` is a JSON array, else null.
 
@@ -30,10 +46,7 @@ def json_array_elements(text) -> Column:
     object key, keeps the fast split with null written as ``null``.
     """
     t = _col(text)
-    # Spark's reader stops after the first complete value; text after the
-    # closing bracket means the message is not one JSON array.
-    one_array = t.rlike(r"\]\s*$")
-    fast = F.when(one_array, F.from_json(t, "array<string>"))
+    fast = F.when(_ends_as_array(t), F.from_json(t, "array<string>"))
     needs_exact = F.exists(
         fast, lambda e: e.isNull() | ~(e.startswith("{") & e.endswith("}"))
     )

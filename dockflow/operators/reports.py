@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.payload import decoded_text, is_json_object, json_array_elements
+from dockflow.functions.payload import decoded_text, is_json_object, json_array_size
 from dockflow.functions.timeparts import local_date, local_hour, utc_date
 from dockflow.operators.latest import current_by_station
 from dockflow.operators.parse import log_elements, spread_small
@@ -22,18 +22,22 @@ SCAN_BLOCK_ROWS = 1 << 20
 SCAN_BLOCK_MS = 3_600_000
 
 
-def message_elements(log: DataFrame) -> DataFrame:
-    """The log with ``city`` (decoded key) and ``elements`` (null unless a JSON array)."""
+def message_sizes(log: DataFrame) -> DataFrame:
+    """The log with ``city`` (decoded key) and ``size``, its number of array elements.
+
+    ``size`` is null unless the message is one JSON array; elements are
+    counted without being split out.
+    """
     return spread_small(log).withColumn("city", decoded_text("key")).withColumn(
-        "elements", json_array_elements(decoded_text("value"))
+        "size", json_array_size(decoded_text("value"))
     )
 
 
 def _unusable_reason():
     return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("elements").isNull(), F.lit("not_array"))
-        .when(F.size("elements") == 0, F.lit("empty_array"))
+        .when(F.col("size").isNull(), F.lit("not_array"))
+        .when(F.col("size") == 0, F.lit("empty_array"))
     )
 
 
@@ -43,7 +47,7 @@ def bad_message_report(log: DataFrame) -> DataFrame:
     ``null_value``: no value; ``empty_array``: ``[]``; ``not_array``: cut-off
     text, a bare object, anything that is not one JSON array.
     """
-    m = message_elements(log)
+    m = message_sizes(log)
     return m.select("partition", "offset", "timestamp", "city", _unusable_reason().alias("reason")).where(
         F.col("reason").isNotNull()
     )
@@ -61,15 +65,15 @@ def bad_element_report(log: DataFrame) -> DataFrame:
 def messages_per_city_day(log: DataFrame) -> DataFrame:
     """Messages, unusable messages and readings per UTC ingest day and city.
 
-    Readings are array lengths, so no element is exploded.
+    Readings are array lengths, so no element is split out or exploded.
     """
-    m = message_elements(log)
+    m = message_sizes(log)
     per_msg = m.select(
         utc_date("timestamp").alias("ingest_day"),
         "city",
         F.when(_unusable_reason().isNotNull(), 1).otherwise(0).alias("_bad"),
-        F.coalesce(F.size("elements"), F.lit(0)).cast("long").alias("_n"),
-    ).withColumn("_n", F.greatest(F.col("_n"), F.lit(0)))
+        F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("_n"),
+    )
     return per_msg.groupBy("ingest_day", "city").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("_bad").cast("long").alias("unusable"),
