@@ -141,8 +141,19 @@ def log_stream_source(
 
 
 def kafka_stream_source(
-    spark: SparkSession, servers: str, topic: str, starting: str = "latest", fail_on_data_loss: bool = False
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting: str = "latest",
+    fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Tail a Kafka topic from ``starting``; lost offsets are skipped, not an error."""
-    opts = kafka_options(servers, topic, starting=starting, fail_on_data_loss=fail_on_data_loss)
+    """Tail a Kafka topic from ``starting``; lost offsets are skipped, not an error.
+
+    ``min_partitions`` splits the offset ranges of a topic with few
+    partitions, so JSON parsing of each micro-batch runs in that many tasks.
+    """
+    opts = kafka_options(
+        servers, topic, starting=starting, fail_on_data_loss=fail_on_data_loss, min_partitions=min_partitions
+    )
     return spark.readStream.format("kafka").options(**opts).load().select(*LOG_COLUMNS)
