@@ -1,4 +1,4 @@
-"""Reference SQL for the report queries, written for DuckDB.
+"""DuckDB SQL that states what the report queries return, for the tests.
 
 Each constant states, over the raw tables (``snapshot_log``, ``catalog_files``,
 ``station_lists``, ``bike_hours``), what one query of :mod:`dockflow.plans`
@@ -503,8 +503,8 @@ SELECT l.city, l.name, v.name IS NOT NULL AS found, v.available_bikes, v.availab
        coalesce(v.bonus, false) AS has_bonus
 FROM lists l LEFT JOIN view v ON v.contract_name = l.city AND v.name = l.name"""
 
-# Reference SQL by query name.
-REFERENCE_SQL = {
+# DuckDB SQL by query name.
+SQL_BY_QUERY = {
     "decode_payload": DECODE_PAYLOAD,
     "parse_json_array": PARSE_JSON_ARRAY,
     "explode_snapshot": EXPLODE_SNAPSHOT,

@@ -1,4 +1,4 @@
-"""Each Spark query against its reference SQL run in DuckDB over the same tables."""
+"""Each Spark query against its DuckDB SQL statement over the same tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 import model
-from dockflow.plans import cards, catalog_load, log_jobs, reference_sql, streams, views
+from dockflow.plans import cards, catalog_load, duckdb_sql, log_jobs, streams, views
 
 TABLES = ("snapshot_log", "catalog_files", "station_lists", "bike_hours")
 JSON_TEXT_COLUMNS = {"element", "elements"}
@@ -39,9 +39,9 @@ def canonical_json(v):
     return json.dumps(json.loads(v), sort_keys=True)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.REFERENCE_SQL))
-def test_query_matches_reference_sql(spark, root, name):
-    expected = run_sql(root, reference_sql.REFERENCE_SQL[name])
+@pytest.mark.parametrize("name", sorted(duckdb_sql.SQL_BY_QUERY))
+def test_query_matches_its_duckdb_sql(spark, root, name):
+    expected = run_sql(root, duckdb_sql.SQL_BY_QUERY[name])
     actual = spark_query(name)(spark, root).toPandas()
     for frame in (expected, actual):
         for c in JSON_TEXT_COLUMNS & set(frame.columns):
