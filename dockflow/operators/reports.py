@@ -282,3 +282,55 @@ def station_rebalancing_flows(readings: DataFrame, tz: str = "UTC") -> DataFrame
         F.sum(F.greatest(-F.col("_delta"), F.lit(0))).cast("long").alias("lost"),
         F.count(F.when(F.col("_delta") != 0, 1)).alias("changes"),
     )
+
+
+def busiest_stations(flows: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` stations of each city and date with the most bikes moved.
+
+    ``flows`` are the hourly rows of :func:`station_rebalancing_flows`; a
+    station's day sums them, and ``moved`` is bikes gained plus bikes lost.
+    Ties go to the lower station number, so each city and date lists at most
+    ``top`` rows ranked 1, 2, ... The ranking groups hold one row per station
+    of a city, and Spark keeps only the leading ``top`` rows of each group in
+    every task before the rows are shuffled to rank.
+    """
+    daily = flows.groupBy("date", "contract_name", "number").agg(
+        F.sum("gained").alias("gained"),
+        F.sum("lost").alias("lost"),
+        F.sum("changes").alias("changes"),
+    )
+    moved = daily.withColumn("moved", F.col("gained") + F.col("lost"))
+    w = Window.partitionBy("date", "contract_name").orderBy(F.desc("moved"), F.asc("number"))
+    ranked = moved.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(top))
+    return ranked.select("date", "contract_name", "rank", "number", "gained", "lost", "moved", "changes")
+
+
+def dock_shortfall(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Station days whose bikes and free docks do not add up to the capacity.
+
+    For readings that carry ``bike_stands``, ``available_bikes`` and
+    ``available_bike_stands``, the shortfall is capacity minus bikes minus
+    free docks: docks that neither hold a bike nor take one, that is, out of
+    service. Per station and date of ``last_update`` in ``tz``: ``readings``
+    counts those readings, ``short`` the ones with a shortfall, ``over`` the
+    ones with more bikes and free docks than docks (counts that cannot both
+    be right), and ``max_shortfall`` is the largest shortfall seen. Only
+    station days with a short or over reading are listed; every reading
+    counts, repeated snapshots included, as in the hourly facts.
+    """
+    counts = ("contract_name", "number", "bike_stands", "available_bikes", "available_bike_stands")
+    known = readings
+    for c in counts:
+        known = known.where(F.col(c).isNotNull())
+    gap = (
+        F.col("bike_stands").cast("long") - F.col("available_bikes").cast("long")
+        - F.col("available_bike_stands").cast("long")
+    )
+    dated = known.select("contract_name", "number", gap.alias("_gap"), local_date("last_update", tz).alias("date"))
+    grouped = dated.groupBy("date", "contract_name", "number").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("_gap") > 0, 1)).alias("short"),
+        F.count(F.when(F.col("_gap") < 0, 1)).alias("over"),
+        F.max(F.when(F.col("_gap") > 0, F.col("_gap"))).alias("max_shortfall"),
+    )
+    return grouped.where((F.col("short") > 0) | (F.col("over") > 0))

@@ -318,6 +318,32 @@ SELECT CAST({_utc('last_update')} AS DATE) AS date, contract_name, number,
 FROM ordered WHERE delta IS NOT NULL
 GROUP BY ALL"""
 
+BUSIEST_STATIONS_DAILY = f"""WITH flows AS ({STATION_REBALANCING_FLOWS}),
+daily AS (
+  SELECT date, contract_name, number, CAST(sum(gained) AS BIGINT) AS gained, CAST(sum(lost) AS BIGINT) AS lost,
+         CAST(sum(changes) AS BIGINT) AS changes
+  FROM flows GROUP BY date, contract_name, number
+),
+ranked AS (
+  SELECT *, gained + lost AS moved,
+         row_number() OVER (PARTITION BY date, contract_name ORDER BY gained + lost DESC, number) AS rank
+  FROM daily
+)
+SELECT date, contract_name, rank, number, gained, lost, moved, changes FROM ranked WHERE rank <= 10"""
+
+DOCK_SHORTFALL_REPORT = f"""WITH {READINGS_CTE},
+gaps AS (
+  SELECT CAST({_utc('last_update')} AS DATE) AS date, contract_name, number,
+         CAST(bike_stands AS BIGINT) - available_bikes - available_bike_stands AS gap
+  FROM readings
+  WHERE contract_name IS NOT NULL AND number IS NOT NULL AND bike_stands IS NOT NULL
+    AND available_bikes IS NOT NULL AND available_bike_stands IS NOT NULL
+)
+SELECT date, contract_name, number, count(*) AS readings, count(*) FILTER (WHERE gap > 0) AS short,
+       count(*) FILTER (WHERE gap < 0) AS over, max(gap) FILTER (WHERE gap > 0) AS max_shortfall
+FROM gaps GROUP BY date, contract_name, number
+HAVING count(*) FILTER (WHERE gap <> 0) > 0"""
+
 CONTRACT_NAME_VARIANTS = f"""WITH {READINGS_CTE}
 SELECT city, contract_name, count(*) AS n
 FROM readings WHERE key IS NOT NULL AND contract_name IS NOT NULL AND contract_name <> city
@@ -558,4 +584,6 @@ SQL_BY_QUERY = {
     "city_hourly_availability": CITY_HOURLY_AVAILABILITY,
     "station_status_changes": STATION_STATUS_CHANGES,
     "station_rebalancing_flows": STATION_REBALANCING_FLOWS,
+    "busiest_stations_daily": BUSIEST_STATIONS_DAILY,
+    "dock_shortfall_report": DOCK_SHORTFALL_REPORT,
 }

@@ -227,6 +227,16 @@ def station_rebalancing_flows(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_rebalancing_flows(readings(spark, root))
 
 
+def busiest_stations_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stations of each city and UTC date that gained and lost the most bikes."""
+    return reports.busiest_stations(station_rebalancing_flows(spark, root), top=10)
+
+
+def dock_shortfall_report(spark: SparkSession, root: str) -> DataFrame:
+    """Station days with docks out of service or impossible counts, over every city."""
+    return reports.dock_shortfall(fact_readings(spark, root))
+
+
 def station_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_activity_summary(readings(spark, root))
 

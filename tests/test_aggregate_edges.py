@@ -170,3 +170,36 @@ def test_rebalancing_flows_pair_reports_across_midnight(spark):
            for r in station_rebalancing_flows(parse_readings(log_df(spark, records))).collect()}
     # 5 -> 2 after midnight skips the report without a count; then 2 -> 9 and 9 -> 9.
     assert got == {(dt.date(2024, 1, 2), 0): (7, 3, 2)}
+
+
+def test_busiest_stations_rank_ties_by_number_and_keep_top_only(spark):
+    from dockflow.operators.reports import busiest_stations
+
+    d = dt.date(2024, 1, 1)
+    flows = spark.createDataFrame(
+        [(d, "bruxelles", 7, 0, 2, 1, 2), (d, "bruxelles", 7, 1, 1, 1, 1),  # station 7: 3 + 2 = 5 moved
+         (d, "bruxelles", 3, 5, 2, 3, 2),                                  # station 3: 5 moved, ties with 7
+         (d, "bruxelles", 9, 5, 9, 0, 1),                                  # station 9: 9 moved
+         (d, "bruxelles", 1, 5, 0, 0, 0),                                  # station 1: nothing moved
+         (d, "namur", 7, 5, 1, 1, 2)],
+        "date date, contract_name string, number int, hour int, gained long, lost long, changes long",
+    )
+    got = [(r["contract_name"], r["rank"], r["number"], r["moved"], r["changes"])
+           for r in busiest_stations(flows, top=3).orderBy("contract_name", "rank").collect()]
+    assert got == [("bruxelles", 1, 9, 9, 1), ("bruxelles", 2, 3, 5, 2), ("bruxelles", 3, 7, 5, 3), ("namur", 1, 7, 2, 2)]
+
+
+def test_dock_shortfall_counts_only_complete_readings(spark):
+    from dockflow.operators.reports import dock_shortfall
+
+    t = at(0)
+    log = log_df(spark, [
+        message(0, at(1), [station(1, bikes=5, stands=15, cap=20, last_update=ms(t)),   # adds up
+                           station(2, bikes=5, stands=10, cap=20, last_update=ms(t)),   # 5 out of service
+                           station(3, bikes=None, stands=1, cap=20, last_update=ms(t)),  # incomplete: skipped
+                           station(4, bikes=12, stands=10, cap=20, last_update=ms(t))]),  # 2 too many
+        message(1, at(30), [station(2, bikes=5, stands=13, cap=20, last_update=ms(at(20)))]),
+    ])
+    got = {r["number"]: (r["readings"], r["short"], r["over"], r["max_shortfall"])
+           for r in dock_shortfall(parse_readings(log)).collect()}
+    assert got == {2: (2, 2, 0, 5), 4: (1, 0, 1, None)}
