@@ -334,3 +334,38 @@ def dock_shortfall(readings: DataFrame, tz: str = "UTC") -> DataFrame:
         F.max(F.when(F.col("_gap") > 0, F.col("_gap"))).alias("max_shortfall"),
     )
     return grouped.where((F.col("short") > 0) | (F.col("over") > 0))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def station_status_durations(readings: DataFrame) -> DataFrame:
+    """Milliseconds each station spent in each status, per UTC date.
+
+    A station's status holds from one of its distinct reports (its
+    ``last_update``) until its next report. Each such span is cut at UTC
+    midnights and every piece adds its length to the date and status it
+    covers, so a station closed from 22:00 to 02:00 gets two hours on each
+    day. The span after a station's newest report has no known end and is
+    not counted, nor is time after a report without a status. Spans come
+    from the day-block pairing of :func:`with_previous_report`, and a span
+    yields one row per day it touches, so no station is gathered into one
+    task.
+    """
+    paired = with_previous_report(station_reports(readings, ("status",)), ("status",))
+    spans = paired.where(F.col("previous_update").isNotNull() & F.col("previous_status").isNotNull()).select(
+        "contract_name", "number", F.col("previous_status").alias("status"),
+        F.unix_micros("previous_update").alias("_start"), F.unix_micros("last_update").alias("_end"),
+    )
+    first_day = F.floor(F.col("_start") / F.lit(DAY_MICROS))
+    last_day = F.floor((F.col("_end") - 1) / F.lit(DAY_MICROS))
+    pieces = spans.select("*", F.explode(F.sequence(first_day, last_day)).alias("_day"))
+    day_start = F.col("_day") * F.lit(DAY_MICROS)
+    length = F.least(F.col("_end"), day_start + F.lit(DAY_MICROS)) - F.greatest(F.col("_start"), day_start)
+    dated = pieces.select(
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("date"), "contract_name", "number", "status",
+        length.alias("_micros"),
+    )
+    return dated.groupBy("date", "contract_name", "number", "status").agg(
+        F.expr("sum(_micros) DIV 1000").alias("duration_ms")
+    )

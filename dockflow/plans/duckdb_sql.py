@@ -300,6 +300,28 @@ ordered AS (
 SELECT contract_name, number, previous_update, last_update, from_status, status AS to_status
 FROM ordered WHERE from_status IS NOT NULL AND status IS NOT NULL AND from_status <> status"""
 
+STATION_STATUS_DURATIONS = f"""WITH {READINGS_CTE},
+reports AS (
+  SELECT contract_name, number, last_update, arg_min(status, [epoch_us("timestamp"), "partition", "offset", pos]) AS status
+  FROM readings WHERE contract_name IS NOT NULL AND number IS NOT NULL AND last_update IS NOT NULL
+  GROUP BY contract_name, number, last_update
+),
+spans AS (
+  SELECT contract_name, number, lag(status) OVER w AS status,
+         epoch_us(lag(last_update) OVER w) AS start_us, epoch_us(last_update) AS end_us
+  FROM reports WINDOW w AS (PARTITION BY contract_name, number ORDER BY last_update)
+),
+pieces AS (
+  SELECT contract_name, number, status, start_us, end_us,
+         unnest(range(start_us // 86400000000 - (start_us % 86400000000 < 0)::BIGINT,
+                      (end_us - 1) // 86400000000 - ((end_us - 1) % 86400000000 < 0)::BIGINT + 1)) AS day
+  FROM spans WHERE start_us IS NOT NULL AND status IS NOT NULL
+)
+SELECT CAST(DATE '1970-01-01' + CAST(day AS INTEGER) AS DATE) AS date, contract_name, number, status,
+       CAST(sum(least(end_us, (day + 1) * 86400000000) - greatest(start_us, day * 86400000000)) // 1000 AS BIGINT)
+         AS duration_ms
+FROM pieces GROUP BY ALL"""
+
 STATION_REBALANCING_FLOWS = f"""WITH {READINGS_CTE},
 reports AS (
   SELECT contract_name, number, last_update,
@@ -584,6 +606,7 @@ SQL_BY_QUERY = {
     "city_hourly_availability": CITY_HOURLY_AVAILABILITY,
     "station_status_changes": STATION_STATUS_CHANGES,
     "station_rebalancing_flows": STATION_REBALANCING_FLOWS,
+    "station_status_durations": STATION_STATUS_DURATIONS,
     "busiest_stations_daily": BUSIEST_STATIONS_DAILY,
     "dock_shortfall_report": DOCK_SHORTFALL_REPORT,
 }

@@ -227,6 +227,11 @@ def station_rebalancing_flows(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_rebalancing_flows(readings(spark, root))
 
 
+def station_status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Time each station spent OPEN, CLOSED or in another status, per UTC date."""
+    return reports.station_status_durations(readings(spark, root))
+
+
 def busiest_stations_daily(spark: SparkSession, root: str) -> DataFrame:
     """The ten stations of each city and UTC date that gained and lost the most bikes."""
     return reports.busiest_stations(station_rebalancing_flows(spark, root), top=10)

@@ -203,3 +203,27 @@ def test_dock_shortfall_counts_only_complete_readings(spark):
     got = {r["number"]: (r["readings"], r["short"], r["over"], r["max_shortfall"])
            for r in dock_shortfall(parse_readings(log)).collect()}
     assert got == {2: (2, 2, 0, 5), 4: (1, 0, 1, None)}
+
+
+def test_status_durations_split_spans_at_midnight(spark):
+    from dockflow.operators.reports import station_status_durations
+
+    t0 = dt.datetime(2024, 1, 1, 22, 0, tzinfo=dt.timezone.utc)
+    reports = [(t0, "OPEN"), (t0 + dt.timedelta(hours=1), "CLOSED"),            # OPEN 22:00-23:00
+               (t0 + dt.timedelta(hours=4), None),                              # CLOSED 23:00-02:00 across midnight
+               (t0 + dt.timedelta(hours=5), "OPEN"),                            # no status: not counted
+               (t0 + dt.timedelta(days=2, hours=4, minutes=30), "CLOSED")]      # OPEN 03:00 on the 2nd to 02:30 on the 4th
+    records = [message(i, t + dt.timedelta(seconds=3), [station(1, status=s, last_update=ms(t))]) for i, (t, s) in enumerate(reports)]
+    # A later poll repeating an earlier report adds no span.
+    records.append(message(9, t0 + dt.timedelta(days=5), [station(1, status="OPEN", last_update=ms(reports[3][0]))]))
+    got = {(r["date"], r["status"]): r["duration_ms"]
+           for r in station_status_durations(parse_readings(log_df(spark, records))).collect()}
+    hour = 3_600_000
+    assert got == {
+        (dt.date(2024, 1, 1), "OPEN"): hour,
+        (dt.date(2024, 1, 1), "CLOSED"): hour,
+        (dt.date(2024, 1, 2), "CLOSED"): 2 * hour,
+        (dt.date(2024, 1, 2), "OPEN"): 21 * hour,
+        (dt.date(2024, 1, 3), "OPEN"): 24 * hour,
+        (dt.date(2024, 1, 4), "OPEN"): 2 * hour + hour // 2,
+    }
