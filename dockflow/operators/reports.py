@@ -339,6 +339,34 @@ def dock_shortfall(readings: DataFrame, tz: str = "UTC") -> DataFrame:
 DAY_MICROS = 86_400_000_000
 
 
+def _cut_at_midnight(spans: DataFrame, keep) -> DataFrame:
+    """Cut spans ``[_start, _end)`` (epoch microseconds) into UTC day pieces.
+
+    Output: ``date``, the ``keep`` columns and ``_micros``, the length of the
+    piece. A span yields one row per day it touches.
+    """
+    first_day = F.floor(F.col("_start") / F.lit(DAY_MICROS))
+    last_day = F.floor((F.col("_end") - 1) / F.lit(DAY_MICROS))
+    pieces = spans.select("*", F.explode(F.sequence(first_day, last_day)).alias("_day"))
+    day_start = F.col("_day") * F.lit(DAY_MICROS)
+    length = F.least(F.col("_end"), day_start + F.lit(DAY_MICROS)) - F.greatest(F.col("_start"), day_start)
+    return pieces.select(F.date_from_unix_date(F.col("_day").cast("int")).alias("date"), *keep, length.alias("_micros"))
+
+
+def _report_spans(readings: DataFrame, values) -> DataFrame:
+    """Spans between consecutive distinct reports of each station.
+
+    Each span runs from a report's ``last_update`` to the station's next
+    report and carries the earlier report's ``values``. The span after a
+    station's newest report has no known end and is left out.
+    """
+    paired = with_previous_report(station_reports(readings, values), values)
+    return paired.where(F.col("previous_update").isNotNull()).select(
+        "contract_name", "number", *[F.col(f"previous_{v}").alias(v) for v in values],
+        F.unix_micros("previous_update").alias("_start"), F.unix_micros("last_update").alias("_end"),
+    )
+
+
 def station_status_durations(readings: DataFrame) -> DataFrame:
     """Milliseconds each station spent in each status, per UTC date.
 
@@ -352,20 +380,27 @@ def station_status_durations(readings: DataFrame) -> DataFrame:
     yields one row per day it touches, so no station is gathered into one
     task.
     """
-    paired = with_previous_report(station_reports(readings, ("status",)), ("status",))
-    spans = paired.where(F.col("previous_update").isNotNull() & F.col("previous_status").isNotNull()).select(
-        "contract_name", "number", F.col("previous_status").alias("status"),
-        F.unix_micros("previous_update").alias("_start"), F.unix_micros("last_update").alias("_end"),
-    )
-    first_day = F.floor(F.col("_start") / F.lit(DAY_MICROS))
-    last_day = F.floor((F.col("_end") - 1) / F.lit(DAY_MICROS))
-    pieces = spans.select("*", F.explode(F.sequence(first_day, last_day)).alias("_day"))
-    day_start = F.col("_day") * F.lit(DAY_MICROS)
-    length = F.least(F.col("_end"), day_start + F.lit(DAY_MICROS)) - F.greatest(F.col("_start"), day_start)
-    dated = pieces.select(
-        F.date_from_unix_date(F.col("_day").cast("int")).alias("date"), "contract_name", "number", "status",
-        length.alias("_micros"),
-    )
-    return dated.groupBy("date", "contract_name", "number", "status").agg(
+    spans = _report_spans(readings, ("status",)).where(F.col("status").isNotNull())
+    pieces = _cut_at_midnight(spans, ["contract_name", "number", "status"])
+    return pieces.groupBy("date", "contract_name", "number", "status").agg(
         F.expr("sum(_micros) DIV 1000").alias("duration_ms")
     )
+
+
+def station_empty_full_durations(readings: DataFrame) -> DataFrame:
+    """Milliseconds each station was observed, empty and full, per UTC date.
+
+    Spans run between consecutive distinct reports as in
+    :func:`station_status_durations` and are cut at UTC midnights. A span
+    counts as empty when its report had no bike and as full when it had no
+    free dock; ``observed_ms`` is the time of all spans, so a span whose
+    report lacks a count adds to it but to neither of the others.
+    """
+    values = ("available_bikes", "available_bike_stands")
+    spans = _report_spans(readings, values)
+    pieces = _cut_at_midnight(spans, ["contract_name", "number", *values])
+    return pieces.groupBy("date", "contract_name", "number").agg(
+        F.expr("sum(_micros) DIV 1000").alias("observed_ms"),
+        F.expr("coalesce(sum(CASE WHEN available_bikes = 0 THEN _micros END) DIV 1000, 0)").alias("empty_ms"),
+        F.expr("coalesce(sum(CASE WHEN available_bike_stands = 0 THEN _micros END) DIV 1000, 0)").alias("full_ms"),
+    )

@@ -322,6 +322,36 @@ SELECT CAST(DATE '1970-01-01' + CAST(day AS INTEGER) AS DATE) AS date, contract_
          AS duration_ms
 FROM pieces GROUP BY ALL"""
 
+STATION_EMPTY_FULL_DURATIONS = f"""WITH {READINGS_CTE},
+reports AS (
+  SELECT contract_name, number, last_update,
+         arg_min(available_bikes, [epoch_us("timestamp"), "partition", "offset", pos]) AS bikes,
+         arg_min(available_bike_stands, [epoch_us("timestamp"), "partition", "offset", pos]) AS free_docks
+  FROM readings WHERE contract_name IS NOT NULL AND number IS NOT NULL AND last_update IS NOT NULL
+  GROUP BY contract_name, number, last_update
+),
+spans AS (
+  SELECT contract_name, number, lag(bikes) OVER w AS bikes, lag(free_docks) OVER w AS free_docks,
+         epoch_us(lag(last_update) OVER w) AS start_us, epoch_us(last_update) AS end_us
+  FROM reports WINDOW w AS (PARTITION BY contract_name, number ORDER BY last_update)
+),
+pieces AS (
+  SELECT contract_name, number, bikes, free_docks, start_us, end_us,
+         unnest(range(start_us // 86400000000 - (start_us % 86400000000 < 0)::BIGINT,
+                      (end_us - 1) // 86400000000 - ((end_us - 1) % 86400000000 < 0)::BIGINT + 1)) AS day
+  FROM spans WHERE start_us IS NOT NULL
+),
+lengths AS (
+  SELECT day, contract_name, number, bikes, free_docks,
+         least(end_us, (day + 1) * 86400000000) - greatest(start_us, day * 86400000000) AS us
+  FROM pieces
+)
+SELECT CAST(DATE '1970-01-01' + CAST(day AS INTEGER) AS DATE) AS date, contract_name, number,
+       CAST(sum(us) // 1000 AS BIGINT) AS observed_ms,
+       CAST(coalesce(sum(us) FILTER (WHERE bikes = 0), 0) // 1000 AS BIGINT) AS empty_ms,
+       CAST(coalesce(sum(us) FILTER (WHERE free_docks = 0), 0) // 1000 AS BIGINT) AS full_ms
+FROM lengths GROUP BY ALL"""
+
 STATION_REBALANCING_FLOWS = f"""WITH {READINGS_CTE},
 reports AS (
   SELECT contract_name, number, last_update,
@@ -607,6 +637,7 @@ SQL_BY_QUERY = {
     "station_status_changes": STATION_STATUS_CHANGES,
     "station_rebalancing_flows": STATION_REBALANCING_FLOWS,
     "station_status_durations": STATION_STATUS_DURATIONS,
+    "station_empty_full_durations": STATION_EMPTY_FULL_DURATIONS,
     "busiest_stations_daily": BUSIEST_STATIONS_DAILY,
     "dock_shortfall_report": DOCK_SHORTFALL_REPORT,
 }

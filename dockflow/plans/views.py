@@ -219,17 +219,22 @@ def contract_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def station_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every OPEN/CLOSED flip between consecutive reports of a station."""
-    return reports.station_status_changes(readings(spark, root))
+    return reports.station_status_changes(fact_readings(spark, root))
 
 
 def station_rebalancing_flows(spark: SparkSession, root: str) -> DataFrame:
     """Bikes gained and lost per station and UTC hour, for seeing where bikes pile up or run out."""
-    return reports.station_rebalancing_flows(readings(spark, root))
+    return reports.station_rebalancing_flows(fact_readings(spark, root))
 
 
 def station_status_durations(spark: SparkSession, root: str) -> DataFrame:
     """Time each station spent OPEN, CLOSED or in another status, per UTC date."""
-    return reports.station_status_durations(readings(spark, root))
+    return reports.station_status_durations(fact_readings(spark, root))
+
+
+def station_empty_full_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Time each station was observed, empty and full, per UTC date, over every city."""
+    return reports.station_empty_full_durations(fact_readings(spark, root))
 
 
 def busiest_stations_daily(spark: SparkSession, root: str) -> DataFrame:

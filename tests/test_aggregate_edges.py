@@ -227,3 +227,18 @@ def test_status_durations_split_spans_at_midnight(spark):
         (dt.date(2024, 1, 3), "OPEN"): 24 * hour,
         (dt.date(2024, 1, 4), "OPEN"): 2 * hour + hour // 2,
     }
+
+
+def test_empty_full_durations_weight_by_time_until_the_next_report(spark):
+    from dockflow.operators.reports import station_empty_full_durations
+
+    t0 = dt.datetime(2024, 1, 1, 20, 0, tzinfo=dt.timezone.utc)
+    reports = [(t0, 0, 10), (t0 + dt.timedelta(hours=1), 5, 0),     # empty 20-21, then full 21-23
+               (t0 + dt.timedelta(hours=3), None, 3),               # bike count missing 23-00: observed only
+               (t0 + dt.timedelta(hours=4), 0, 9)]                  # newest report: no known end
+    records = [message(i, t + dt.timedelta(seconds=2), [station(1, bikes=b, stands=s, last_update=ms(t))])
+               for i, (t, b, s) in enumerate(reports)]
+    got = [(r["date"], r["observed_ms"], r["empty_ms"], r["full_ms"])
+           for r in station_empty_full_durations(parse_readings(log_df(spark, records))).collect()]
+    hour = 3_600_000
+    assert got == [(dt.date(2024, 1, 1), 4 * hour, hour, 2 * hour)]
