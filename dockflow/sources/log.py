@@ -90,11 +90,26 @@ def kafka_options(
     return opts
 
 
-def kafka_day_scan(spark: SparkSession, servers: str, topic: str, day: str | dt.date, tz: str = "UTC") -> DataFrame:
-    """A day of a Kafka topic: the bounds become timestamp options, not a filter."""
+def kafka_day_scan(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    day: str | dt.date,
+    tz: str = "UTC",
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """A day of a Kafka topic: the bounds become timestamp options, not a filter.
+
+    The day's offset ranges are split into at least ``min_partitions`` read
+    tasks (default: the session's parallelism), so a topic with one partition
+    is still read by many tasks instead of one task and a shuffle.
+    """
     start, end = day_bounds(day, tz)
+    if min_partitions is None:
+        min_partitions = spark.sparkContext.defaultParallelism
     opts = kafka_options(
-        servers, topic, start_ms=int(start.timestamp() * 1000), end_ms=int(end.timestamp() * 1000)
+        servers, topic, start_ms=int(start.timestamp() * 1000), end_ms=int(end.timestamp() * 1000),
+        min_partitions=min_partitions,
     )
     df = spark.read.format("kafka").options(**opts).load().select(*LOG_COLUMNS)
     return df.where(time_range(start, end))
