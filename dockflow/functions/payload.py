@@ -45,16 +45,28 @@ def json_array_elements(text) -> Column:
     every element exactly; a message it rejects, such as one with a repeated
     object key, keeps the fast split with null written as ``null``.
     """
+    return exact_array_elements(text, fast_array_elements(text))
+
+
+def fast_array_elements(text) -> Column:
+    """The fast split of :func:`json_array_elements`: Spark's reader, strings unquoted."""
     t = _col(text)
-    fast = F.when(_ends_as_array(t), F.from_json(t, "array<string>"))
-    needs_exact = F.exists(
-        fast, lambda e: e.isNull() | ~(e.startswith("{") & e.endswith("}"))
-    )
+    return F.when(_ends_as_array(t), F.from_json(t, "array<string>"))
+
+
+def exact_array_elements(text, fast) -> Column:
+    """:func:`json_array_elements` from the text and its fast split.
+
+    Taking the fast split as a column lets a plan compute it once, in an
+    earlier projection, and use it both for the check and as the result.
+    """
+    t, f = _col(text), _col(fast)
+    needs_exact = F.exists(f, lambda e: e.isNull() | ~(e.startswith("{") & e.endswith("}")))
     exact = F.transform(
         F.try_variant_get(F.try_parse_json(t), "$", "array<variant>"), lambda v: F.to_json(v)
     )
-    patched = F.transform(fast, lambda e: F.coalesce(e, F.lit("null")))
-    return F.when(needs_exact, F.coalesce(exact, patched)).otherwise(fast)
+    patched = F.transform(f, lambda e: F.coalesce(e, F.lit("null")))
+    return F.when(needs_exact, F.coalesce(exact, patched)).otherwise(f)
 
 
 def is_json_object(element) -> Column:

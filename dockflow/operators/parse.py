@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions.payload import decoded_text, json_array_elements
+from dockflow.functions.payload import decoded_text, exact_array_elements, fast_array_elements
 from dockflow.functions.timeparts import epoch_ms_to_timestamp
 from dockflow.schemas import READING_FIELDS
 
@@ -28,8 +28,16 @@ def decode_payload(log: DataFrame, col: str = "value", out: str = "text") -> Dat
 
 
 def parse_json_array(df: DataFrame, col: str = "text", out: str = "elements") -> DataFrame:
-    """Add ``out``: JSON texts of the top-level array elements, null unless an array."""
-    return df.withColumn(out, json_array_elements(col))
+    """Add ``out``: JSON texts of the top-level array elements, null unless an array.
+
+    The split runs in two projections: the fast split is computed once and
+    then serves both as the check for elements that need the exact split and
+    as the result. Spark keeps such projections apart rather than repeat an
+    expensive expression, so every message is read by the JSON parser once.
+    """
+    rest = [c for c in df.columns if c != out]
+    fast = df.select(*rest, fast_array_elements(col).alias("_fast"))
+    return fast.select(*rest, exact_array_elements(col, "_fast").alias(out))
 
 
 def explode_snapshot(df: DataFrame, col: str = "elements") -> DataFrame:
@@ -65,7 +73,8 @@ def log_elements(log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     keep = ["timestamp", "partition", "offset", *[c for c in carry if c not in ("timestamp", "partition", "offset")]]
     source = spread_small(log.select(*keep, "value"))
-    split = source.select(*keep, json_array_elements(decoded_text("value")).alias("elements"))
+    text = source.select(*keep, decoded_text("value").alias("_text"))
+    split = parse_json_array(text, "_text", "elements")
     exploded = split.select(*keep, F.posexplode_outer("elements").alias("pos", "element"))
     return exploded.where(F.col("pos").isNotNull())
 

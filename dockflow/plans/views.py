@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.flags import is_open, is_true
-from dockflow.functions.payload import decoded_text, json_array_elements
+from dockflow.functions.payload import decoded_text
 from dockflow.functions.timeparts import local_date, local_hour, utc_date, utc_hour
 from dockflow.operators import history as hist
 from dockflow.operators import integrity, latest, reports, rollup
@@ -20,6 +20,7 @@ from dockflow.operators.catalog import fit_string_widths as _fit_widths
 from dockflow.operators.filters import filter_contract_eq
 from dockflow.operators.ids import fact_ids
 from dockflow.operators.parse import log_elements
+from dockflow.operators.parse import parse_json_array as _split
 from dockflow.operators.parse import parse_readings as _parse
 from dockflow.schemas import BATCH_READING_FIELDS
 from dockflow.session import read_table, table_path
@@ -56,9 +57,8 @@ def decode_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_json_array(spark: SparkSession, root: str) -> DataFrame:
-    return log(spark, root).select(
-        "partition", "offset", json_array_elements(decoded_text("value")).alias("elements")
-    )
+    text = log(spark, root).select("partition", "offset", decoded_text("value").alias("text"))
+    return _split(text, "text", "elements").select("partition", "offset", "elements")
 
 
 def explode_snapshot(spark: SparkSession, root: str) -> DataFrame:
