@@ -81,3 +81,22 @@ def city_hourly_totals(facts: DataFrame) -> DataFrame:
         F.sum("mean_available_bikes").alias("bikes"),
         F.sum("mean_available_stands").alias("free_docks"),
     )
+
+
+def hourly_profile(facts: DataFrame) -> DataFrame:
+    """Per station and hour of day, how its hourly means spread across dates.
+
+    ``days`` counts the dates with a fact for that hour; ``avg_bikes`` and
+    ``avg_free_docks`` average the hourly means over those dates, and
+    ``min_bikes`` and ``max_bikes`` give their range. A station is typically
+    empty at an hour when even ``max_bikes`` is low. Facts without a date,
+    station or hour are left out.
+    """
+    known = facts.where(F.col("date").isNotNull() & F.col("number").isNotNull() & F.col("hour").isNotNull())
+    return known.groupBy("contract_name", "number", "hour").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("mean_available_bikes").alias("min_bikes"),
+        F.avg("mean_available_bikes").alias("avg_bikes"),
+        F.max("mean_available_bikes").alias("max_bikes"),
+        F.avg("mean_available_stands").alias("avg_free_docks"),
+    )

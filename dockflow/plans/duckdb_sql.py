@@ -177,6 +177,13 @@ SELECT date, contract_name, hour, count(number) AS stations, sum(bike_stands) AS
        sum(mean_available_bikes) AS bikes, sum(mean_available_stands) AS free_docks
 FROM facts GROUP BY date, contract_name, hour"""
 
+STATION_HOURLY_PROFILE = f"""WITH facts AS ({HOURLY_ROLLUP_LOCAL_TIME})
+SELECT contract_name, number, hour, count(*) AS days, min(mean_available_bikes) AS min_bikes,
+       avg(mean_available_bikes) AS avg_bikes, max(mean_available_bikes) AS max_bikes,
+       avg(mean_available_stands) AS avg_free_docks
+FROM facts WHERE date IS NOT NULL AND number IS NOT NULL AND hour IS NOT NULL
+GROUP BY contract_name, number, hour"""
+
 _WINDOW_START = "timezone('UTC', make_timestamp(epoch_us(\"timestamp\") - epoch_us(\"timestamp\") % 10000000))"
 
 LATEST_PER_WINDOW = f"""WITH {READINGS_CTE},
@@ -638,6 +645,7 @@ SQL_BY_QUERY = {
     "station_rebalancing_flows": STATION_REBALANCING_FLOWS,
     "station_status_durations": STATION_STATUS_DURATIONS,
     "station_empty_full_durations": STATION_EMPTY_FULL_DURATIONS,
+    "station_hourly_profile": STATION_HOURLY_PROFILE,
     "busiest_stations_daily": BUSIEST_STATIONS_DAILY,
     "dock_shortfall_report": DOCK_SHORTFALL_REPORT,
 }

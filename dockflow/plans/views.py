@@ -137,6 +137,11 @@ def city_hourly_availability(spark: SparkSession, root: str) -> DataFrame:
     return rollup.city_hourly_totals(hourly_rollup(spark, root))
 
 
+def station_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Typical bikes and free docks of each Brussels and Namur station by local hour of day."""
+    return rollup.hourly_profile(hourly_rollup_local_time(spark, root))
+
+
 def day_facts(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
     """Hourly facts of one ingest day: the day's messages only."""
     return rollup.hourly_rollup(_parse(_day_scan(log(spark, root), day, "UTC"), BATCH_READING_FIELDS))

@@ -242,3 +242,19 @@ def test_empty_full_durations_weight_by_time_until_the_next_report(spark):
            for r in station_empty_full_durations(parse_readings(log_df(spark, records))).collect()]
     hour = 3_600_000
     assert got == [(dt.date(2024, 1, 1), 4 * hour, hour, 2 * hour)]
+
+
+def test_hourly_profile_spreads_hourly_means_across_dates(spark):
+    from dockflow.operators.rollup import hourly_profile
+
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    facts = spark.createDataFrame(
+        [(d1, "namur", 4, 8, 20, 2, 18), (d2, "namur", 4, 8, 20, 7, None), (d3, "namur", 4, 8, 20, None, 10),
+         (d1, "namur", 4, 9, 20, 5, 15),
+         (None, "namur", 4, 8, 20, 100, 100), (d1, "namur", None, 8, 20, 100, 100)],  # no date / no station: left out
+        "date date, contract_name string, number int, hour int, bike_stands int, "
+        "mean_available_bikes int, mean_available_stands int",
+    )
+    got = {r["hour"]: (r["days"], r["min_bikes"], r["avg_bikes"], r["max_bikes"], r["avg_free_docks"])
+           for r in hourly_profile(facts).collect()}
+    assert got == {8: (3, 2, 4.5, 7, 14.0), 9: (1, 5, 5.0, 5, 15.0)}
