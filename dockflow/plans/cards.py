@@ -22,5 +22,6 @@ def station_cards(readings: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def station_card_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cards for every listed station name: bikes, free docks and open, banking and bonus flags."""
     readings = parse_readings(read_log(spark, table_path(root, "snapshot_log")))
     return station_cards(readings, read_table(spark, root, "station_lists"))

@@ -58,11 +58,13 @@ def log_stream_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the log into the live snapshot folder (newest Brussels reading per station and window) and read it."""
     folder = build_snapshot(spark, table_path(root, "snapshot_log"), run_dir(spark, "live_snapshot"))
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder).select(*SNAPSHOT_COLUMNS)
 
 
 def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Build the live snapshot, then read back every part file of the folder as one complete set."""
     folder = build_snapshot(spark, table_path(root, "snapshot_log"), run_dir(spark, "snapshot_scan"))
     return _snapshot_scan(spark, folder)
 
@@ -87,6 +89,7 @@ def snapshot_cards(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def station_card_from_snapshot(spark: SparkSession, root: str, city: str = "bruxelles") -> DataFrame:
+    """Cards for the listed names of one city, computed from the live snapshot folder."""
     folder = build_snapshot(spark, table_path(root, "snapshot_log"), run_dir(spark, "snapshot_cards"))
     snapshot = _snapshot_scan(spark, folder)
     requests = station_list_scan(read_table(spark, root, "station_lists")).where(F.col("city") == city)
@@ -94,6 +97,7 @@ def station_card_from_snapshot(spark: SparkSession, root: str, city: str = "brux
 
 
 def live_state_stream_job(spark: SparkSession, root: str, city: str = "bruxelles") -> DataFrame:
+    """The per-name current view of one city kept by a stateful stream, as written after the log is read."""
     out = run_dir(spark, "live_state")
     readings = live_readings(_log_stream(spark, table_path(root, "snapshot_log")), city)
     finish(windowed.current_view_to_parquet(readings, f"{out}/view", f"{out}/checkpoint", available_now=True))
@@ -101,6 +105,7 @@ def live_state_stream_job(spark: SparkSession, root: str, city: str = "bruxelles
 
 
 def windowed_latest_stream_job(spark: SparkSession, root: str, city: str = "bruxelles") -> DataFrame:
+    """Newest reading per station and closed 10-second window from the stateful stream (append mode)."""
     out = run_dir(spark, "windowed_latest")
     readings = live_readings(_log_stream(spark, table_path(root, "snapshot_log")), city)
     finish(windowed.windowed_latest_to_parquet(readings, f"{out}/windows", f"{out}/checkpoint", available_now=True))
@@ -108,6 +113,7 @@ def windowed_latest_stream_job(spark: SparkSession, root: str, city: str = "brux
 
 
 def windowed_latest_update_mode(spark: SparkSession, root: str, city: str = "bruxelles") -> DataFrame:
+    """The stateful per-window stream in update mode; the last emission of each window."""
     out = run_dir(spark, "windowed_updates")
     readings = live_readings(_log_stream(spark, table_path(root, "snapshot_log")), city)
     finish(windowed.windowed_latest_updates(readings, f"{out}/emitted", f"{out}/checkpoint", available_now=True))

@@ -53,23 +53,28 @@ def history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Each message's bytes as valid UTF-8 text; bad bytes become U+FFFD instead of failing."""
     return log(spark, root).select("partition", "offset", decoded_text("value").alias("text"))
 
 
 def parse_json_array(spark: SparkSession, root: str) -> DataFrame:
+    """Each message split into the JSON texts of its top-level array elements; null unless one array."""
     text = log(spark, root).select("partition", "offset", decoded_text("value").alias("text"))
     return _split(text, "text", "elements").select("partition", "offset", "elements")
 
 
 def explode_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per array element of every usable message, with its message time and 0-based position."""
     return log_elements(log(spark, root)).select("timestamp", "partition", "offset", "pos", "element")
 
 
 def parse_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The whole log as typed station readings, one per array element; malformed input never fails."""
     return readings(spark, root)
 
 
 def date_and_hour_utc(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading's UTC date and hour of day (0-23) of its station update time."""
     r = readings(spark, root)
     return r.select(
         "partition", "offset", "pos", "last_update",
@@ -78,6 +83,7 @@ def date_and_hour_utc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_and_hour_local(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading's Europe/Brussels date and hour of day, correct across clock changes."""
     r = readings(spark, root)
     return r.select(
         "partition", "offset", "pos", "last_update",
@@ -86,6 +92,7 @@ def date_and_hour_local(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Open, banking and bonus flags of each reading, a missing value counting as false."""
     r = readings(spark, root)
     return r.select(
         "partition", "offset", "pos",
@@ -94,6 +101,7 @@ def status_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_day_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The log messages of one UTC calendar day, bounded by message time, as the daily job reads them."""
     return _day_scan(log(spark, root), REPORT_DAY, "UTC")
 
 
@@ -106,14 +114,17 @@ def fact_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly capacity and truncated mean bikes and free docks per Brussels and Namur station, whole log."""
     return rollup.hourly_rollup(fact_readings(spark, root))
 
 
 def hourly_rollup_all_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly rollup for every city in the log."""
     return rollup.hourly_rollup(fact_readings(spark, root), contracts=None)
 
 
 def hourly_rollup_local_time(spark: SparkSession, root: str) -> DataFrame:
+    """The Brussels and Namur hourly rollup by Europe/Brussels wall-clock date and hour."""
     return rollup.hourly_rollup(fact_readings(spark, root), tz=LOCAL_TZ)
 
 
@@ -124,6 +135,7 @@ def multi_day_facts(log_df: DataFrame, contracts=("bruxelles", "namur"), tz: str
 
 
 def multi_day_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly facts of every ingest day of the log, each day's messages kept apart as the daily job files them."""
     return multi_day_facts(log(spark, root))
 
 
@@ -148,6 +160,7 @@ def day_facts(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFram
 
 
 def surrogate_id(spark: SparkSession, root: str) -> DataFrame:
+    """The report day's facts numbered 1..n, as the fact table's identity column numbers new rows."""
     return fact_ids(day_facts(spark, root), start=1)
 
 
@@ -155,16 +168,19 @@ def surrogate_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """The whole newest reading per station and 10-second window of message time, every city."""
     r = readings(spark, root).where(F.col("contract_name").isNotNull())
     return latest.latest_per_window(r)
 
 
 def grouped_map_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """The newest Brussels reading per station and window through the pandas extension point."""
     r = filter_contract_eq(readings(spark, root), "bruxelles")
     return latest.grouped_map_per_window(r, latest.newest_row_frame)
 
 
 def current_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and station name, the newest non-null value of each column, as the lookup page shows."""
     cols = [
         "number", "banking", "bonus", "bike_stands", "available_bike_stands", "available_bikes",
         "status", "last_update", "timestamp",
@@ -173,10 +189,12 @@ def current_by_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """The one newest whole reading of every station over the whole log."""
     return latest.current_by_station(readings(spark, root))
 
 
 def sort_by_name_recency(spark: SparkSession, root: str) -> DataFrame:
+    """Brussels readings ordered by station name, newest update first within a name."""
     r = filter_contract_eq(readings(spark, root), "bruxelles")
     return latest.sort_by_name_recency(r).select(
         "partition", "offset", "pos", "name", "last_update", "available_bikes", "available_bike_stands", "status"
@@ -184,6 +202,7 @@ def sort_by_name_recency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_station_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One row per station report (station and update time), with when the log first carried it."""
     return latest.distinct_station_reports(readings(spark, root))
 
 
@@ -191,34 +210,42 @@ def distinct_station_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that yield no reading (null, not one JSON array, or empty), with the reason."""
     return reports.bad_message_report(log(spark, root))
 
 
 def bad_element_report(spark: SparkSession, root: str) -> DataFrame:
+    """Array elements that are not JSON objects and so parse to empty readings."""
     return reports.bad_element_report(log(spark, root))
 
 
 def duplicate_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Messages stored more than once: same key, value and timestamp at several offsets."""
     return reports.duplicate_message_report(log(spark, root))
 
 
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Messages stored after newer ones, with how far they lag behind what their partition had seen."""
     return reports.late_message_report(log(spark, root))
 
 
 def poll_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps of more than 30 seconds between consecutive messages of a city, signalling missed polls."""
     return reports.poll_gap_report(log(spark, root), threshold_ms=30_000)
 
 
 def messages_per_city_day(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, unusable messages and readings per UTC ingest day and city, for volume monitoring."""
     return reports.messages_per_city_day(log(spark, root))
 
 
 def stale_station_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose newest reading is more than an hour older than the message carrying it."""
     return reports.stale_station_report(readings(spark, root), max_lag_ms=3_600_000)
 
 
 def contract_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose city field differs from the city in their message key, with counts."""
     return reports.contract_name_variants(readings(spark, root, carry=("key",)))
 
 
@@ -253,6 +280,7 @@ def dock_shortfall_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: readings, distinct reports, first and last sighting and closed readings."""
     return reports.station_activity_summary(readings(spark, root))
 
 
@@ -260,22 +288,27 @@ def station_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_json_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every city catalog file read into station rows tagged with the file's city."""
     return catalog(spark, root)
 
 
 def station_list_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The station-name lists as one row per listed name, in list order."""
     return _list_scan(read_table(spark, root, "station_lists"))
 
 
 def fit_string_widths(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows with names and addresses cut to the stations table's declared widths."""
     return _fit_widths(catalog(spark, root))
 
 
 def primary_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog keys (city, number) that repeat or have a null part, which a primary key rejects."""
     return integrity.primary_key_check(catalog(spark, root))
 
 
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """The report day's hourly facts whose station is missing from the catalog."""
     return integrity.foreign_key_check(day_facts(spark, root), catalog(spark, root))
 
 
@@ -306,17 +339,21 @@ def catalog_without_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """The fact history reduced to the latest appended row per date, city, station and hour."""
     return hist.history_latest_run(history(spark, root))
 
 
 def history_key_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly keys of the fact history appended more than once or with a null part."""
     return hist.history_key_repeats(history(spark, root))
 
 
 def history_conflicting_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated hourly keys of the fact history whose rows disagree."""
     return hist.history_conflicting_repeats(history(spark, root))
 
 
 def history_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Fact history rows whose station is missing from the catalog."""
     o = integrity.orphans(history(spark, root), catalog(spark, root))
     return o.select("id", "contract_name", "number", "date", "hour")
