@@ -339,20 +339,37 @@ def dock_shortfall(readings: DataFrame, tz: str = "UTC") -> DataFrame:
 DAY_MICROS = 86_400_000_000
 
 
-def _cut_at_midnight(spans: DataFrame, keep) -> DataFrame:
-    """Cut spans ``[_start, _end)`` (epoch microseconds) into UTC day pieces.
+def _cut_at_midnight(spans: DataFrame, keep, tz: str = "UTC") -> DataFrame:
+    """Cut spans ``[_start, _end)`` (epoch microseconds) into day pieces of ``tz``.
 
     Output: ``date``, the ``keep`` columns and ``_micros``, the length of the
-    piece. A span yields one row per day it touches.
+    piece. A span yields one row per local day it touches. Days are taken on
+    the wall clock of ``tz`` and their bounds turned back into instants, so a
+    piece measures elapsed time: a day that ends summer time holds 25 hours.
     """
-    first_day = F.floor(F.col("_start") / F.lit(DAY_MICROS))
-    last_day = F.floor((F.col("_end") - 1) / F.lit(DAY_MICROS))
+    def wall(micros):
+        if _is_utc(tz):
+            return micros
+        return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), tz))
+
+    def instant(day):
+        midnight = day * F.lit(DAY_MICROS)
+        if _is_utc(tz):
+            return midnight
+        return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(midnight), tz))
+
+    first_day = F.floor(wall(F.col("_start")) / F.lit(DAY_MICROS))
+    last_day = F.floor(wall(F.col("_end") - 1) / F.lit(DAY_MICROS))
     pieces = spans.select("*", F.explode(F.sequence(first_day, last_day)).alias("_day"))
-    day_start = F.col("_day") * F.lit(DAY_MICROS)
-    length = F.least(F.col("_end"), day_start + F.lit(DAY_MICROS)) - F.greatest(F.col("_start"), day_start)
+    day_start, day_end = instant(F.col("_day")), instant(F.col("_day") + 1)
+    length = F.least(F.col("_end"), day_end) - F.greatest(F.col("_start"), day_start)
     return pieces.select(F.date_from_unix_date(F.col("_day").cast("int")).alias("date"), *keep, length.alias("_micros"))
 
 
+def _is_utc(tz: str) -> bool:
+    return tz.upper() in ("UTC", "Z", "+00:00", "GMT")
+
+
 def _report_spans(readings: DataFrame, values) -> DataFrame:
     """Spans between consecutive distinct reports of each station.
 
@@ -367,38 +384,38 @@ def _report_spans(readings: DataFrame, values) -> DataFrame:
     )
 
 
-def station_status_durations(readings: DataFrame) -> DataFrame:
-    """Milliseconds each station spent in each status, per UTC date.
+def station_status_durations(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Milliseconds each station spent in each status, per date in ``tz``.
 
     A station's status holds from one of its distinct reports (its
     ``last_update``) until its next report. Each such span is cut at UTC
     midnights and every piece adds its length to the date and status it
     covers, so a station closed from 22:00 to 02:00 gets two hours on each
-    day. The span after a station's newest report has no known end and is
+    day; midnights are those of ``tz``. The span after a station's newest report has no known end and is
     not counted, nor is time after a report without a status. Spans come
     from the day-block pairing of :func:`with_previous_report`, and a span
     yields one row per day it touches, so no station is gathered into one
     task.
     """
     spans = _report_spans(readings, ("status",)).where(F.col("status").isNotNull())
-    pieces = _cut_at_midnight(spans, ["contract_name", "number", "status"])
+    pieces = _cut_at_midnight(spans, ["contract_name", "number", "status"], tz)
     return pieces.groupBy("date", "contract_name", "number", "status").agg(
         F.expr("sum(_micros) DIV 1000").alias("duration_ms")
     )
 
 
-def station_empty_full_durations(readings: DataFrame) -> DataFrame:
-    """Milliseconds each station was observed, empty and full, per UTC date.
+def station_empty_full_durations(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Milliseconds each station was observed, empty and full, per date in ``tz``.
 
     Spans run between consecutive distinct reports as in
-    :func:`station_status_durations` and are cut at UTC midnights. A span
+    :func:`station_status_durations` and are cut at midnights of ``tz``. A span
     counts as empty when its report had no bike and as full when it had no
     free dock; ``observed_ms`` is the time of all spans, so a span whose
     report lacks a count adds to it but to neither of the others.
     """
     values = ("available_bikes", "available_bike_stands")
     spans = _report_spans(readings, values)
-    pieces = _cut_at_midnight(spans, ["contract_name", "number", *values])
+    pieces = _cut_at_midnight(spans, ["contract_name", "number", *values], tz)
     return pieces.groupBy("date", "contract_name", "number").agg(
         F.expr("sum(_micros) DIV 1000").alias("observed_ms"),
         F.expr("coalesce(sum(CASE WHEN available_bikes = 0 THEN _micros END) DIV 1000, 0)").alias("empty_ms"),

@@ -258,3 +258,23 @@ def test_hourly_profile_spreads_hourly_means_across_dates(spark):
     got = {r["hour"]: (r["days"], r["min_bikes"], r["avg_bikes"], r["max_bikes"], r["avg_free_docks"])
            for r in hourly_profile(facts).collect()}
     assert got == {8: (3, 2, 4.5, 7, 14.0), 9: (1, 5, 5.0, 5, 15.0)}
+
+
+def test_status_durations_follow_local_days_across_the_clock_change(spark):
+    from dockflow.operators.reports import station_empty_full_durations, station_status_durations
+
+    # Brussels leaves summer time on 2024-10-27: that local day lasts 25 hours.
+    utc = dt.timezone.utc
+    t0 = dt.datetime(2024, 10, 26, 20, 0, tzinfo=utc)   # 22:00 local on the 26th (UTC+2)
+    t1 = dt.datetime(2024, 10, 27, 23, 30, tzinfo=utc)  # 00:30 local on the 28th (UTC+1)
+    records = [message(0, t0, [station(1, status="OPEN", bikes=0, last_update=ms(t0))]),
+               message(1, t1, [station(1, status="CLOSED", bikes=3, last_update=ms(t1))])]
+    readings = parse_readings(log_df(spark, records))
+    hour = 3_600_000
+    got = {r["date"]: r["duration_ms"] for r in station_status_durations(readings, tz="Europe/Brussels").collect()}
+    assert got == {dt.date(2024, 10, 26): 2 * hour, dt.date(2024, 10, 27): 25 * hour, dt.date(2024, 10, 28): hour // 2}
+    got = {r["date"]: (r["observed_ms"], r["empty_ms"])
+           for r in station_empty_full_durations(readings, tz="Europe/Brussels").collect()}
+    assert got[dt.date(2024, 10, 27)] == (25 * hour, 25 * hour)
+    utc_days = {r["date"]: r["duration_ms"] for r in station_status_durations(readings).collect()}
+    assert utc_days == {dt.date(2024, 10, 26): 4 * hour, dt.date(2024, 10, 27): 23 * hour + hour // 2}
