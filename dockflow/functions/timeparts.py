@@ -42,17 +42,22 @@ def utc_hour(ts) -> Column:
     return _hour_of_micros(F.unix_micros(_col(ts)))
 
 
+def is_utc(tz: str) -> bool:
+    """True when ``tz`` names UTC itself, so no zone conversion is needed."""
+    return tz.upper() in ("UTC", "Z", "+00:00", "GMT")
+
+
 def _local_micros(ts, tz: str) -> Column:
     return F.unix_micros(F.from_utc_timestamp(_col(ts), tz))
 
 
 def local_date(ts, tz: str) -> Column:
-    if tz.upper() in ("UTC", "Z", "+00:00", "GMT"):
+    if is_utc(tz):
         return utc_date(ts)
     return _date_of_micros(_local_micros(ts, tz))
 
 
 def local_hour(ts, tz: str) -> Column:
-    if tz.upper() in ("UTC", "Z", "+00:00", "GMT"):
+    if is_utc(tz):
         return utc_hour(ts)
     return _hour_of_micros(_local_micros(ts, tz))

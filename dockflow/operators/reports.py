@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.payload import decoded_text, is_json_object, json_array_size
-from dockflow.functions.timeparts import local_date, local_hour, utc_date
+from dockflow.functions.timeparts import is_utc, local_date, local_hour, utc_date
 from dockflow.operators.latest import current_by_station
 from dockflow.operators.parse import log_elements, spread_small
 
@@ -348,13 +348,13 @@ def _cut_at_midnight(spans: DataFrame, keep, tz: str = "UTC") -> DataFrame:
     piece measures elapsed time: a day that ends summer time holds 25 hours.
     """
     def wall(micros):
-        if _is_utc(tz):
+        if is_utc(tz):
             return micros
         return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), tz))
 
     def instant(day):
         midnight = day * F.lit(DAY_MICROS)
-        if _is_utc(tz):
+        if is_utc(tz):
             return midnight
         return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(midnight), tz))
 
@@ -366,10 +366,6 @@ def _cut_at_midnight(spans: DataFrame, keep, tz: str = "UTC") -> DataFrame:
     return pieces.select(F.date_from_unix_date(F.col("_day").cast("int")).alias("date"), *keep, length.alias("_micros"))
 
 
-def _is_utc(tz: str) -> bool:
-    return tz.upper() in ("UTC", "Z", "+00:00", "GMT")
-
-
 def _report_spans(readings: DataFrame, values) -> DataFrame:
     """Spans between consecutive distinct reports of each station.
 
@@ -388,14 +384,14 @@ def station_status_durations(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     """Milliseconds each station spent in each status, per date in ``tz``.
 
     A station's status holds from one of its distinct reports (its
-    ``last_update``) until its next report. Each such span is cut at UTC
-    midnights and every piece adds its length to the date and status it
-    covers, so a station closed from 22:00 to 02:00 gets two hours on each
-    day; midnights are those of ``tz``. The span after a station's newest report has no known end and is
-    not counted, nor is time after a report without a status. Spans come
-    from the day-block pairing of :func:`with_previous_report`, and a span
-    yields one row per day it touches, so no station is gathered into one
-    task.
+    ``last_update``) until its next report. Each such span is cut at the
+    midnights of ``tz`` and every piece adds its length to the date and
+    status it covers, so a station closed from 22:00 to 02:00 gets two hours
+    on each day. The span after a station's newest report has no known end
+    and is not counted, nor is time after a report without a status. Spans
+    come from the day-block pairing of :func:`with_previous_report`, and a
+    span yields one row per day it touches, so no station is gathered into
+    one task.
     """
     spans = _report_spans(readings, ("status",)).where(F.col("status").isNotNull())
     pieces = _cut_at_midnight(spans, ["contract_name", "number", "status"], tz)
@@ -408,10 +404,10 @@ def station_empty_full_durations(readings: DataFrame, tz: str = "UTC") -> DataFr
     """Milliseconds each station was observed, empty and full, per date in ``tz``.
 
     Spans run between consecutive distinct reports as in
-    :func:`station_status_durations` and are cut at midnights of ``tz``. A span
-    counts as empty when its report had no bike and as full when it had no
-    free dock; ``observed_ms`` is the time of all spans, so a span whose
-    report lacks a count adds to it but to neither of the others.
+    :func:`station_status_durations` and are cut at the midnights of ``tz``.
+    A span counts as empty when its report had no bike and as full when it
+    had no free dock; ``observed_ms`` is the time of all spans, so a span
+    whose report lacks a count adds to it but to neither of the others.
     """
     values = ("available_bikes", "available_bike_stands")
     spans = _report_spans(readings, values)
