@@ -1,0 +1,18 @@
+"""Intermediate tables of multi-stage jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dockflow.session import run_dir
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to shared storage and read it back.
+
+    Later stages, and retries after a lost executor, then start from the
+    files instead of computing the table anew.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
