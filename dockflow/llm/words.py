@@ -72,8 +72,8 @@ class Words:
         return mixed(total), at
 
 
-def split_words(texts: Sequence[bytes | None], classes: np.ndarray) -> Words:
-    """Words of texts under a table of byte classes; a null text has none."""
+def split_words(texts: Sequence[bytes | None], classes: np.ndarray, longest: int | None = None) -> Words:
+    """Words of texts under a table of byte classes, cut to ``longest`` bytes; a null text has none."""
     filled = [t or b"" for t in texts]
     data = classes[np.frombuffer(b"\n".join([*filled, b""]), np.uint8)]
     bounds = np.cumsum([0, *(len(t) + 1 for t in filled)])
@@ -82,10 +82,12 @@ def split_words(texts: Sequence[bytes | None], classes: np.ndarray) -> Words:
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
-    chars = data[inside]
+    if longest:
+        lengths = np.minimum(lengths, longest)
     first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(lengths.max(), _STEP, np.uint64))
-    codes = _BYTE_CODES[chars] * powers[np.arange(len(chars)) - np.repeat(first, lengths)]
+    codes = _BYTE_CODES[data[np.repeat(starts, lengths) + place]] * powers[place]
     return Words(mixed(np.add.reduceat(codes, first)), np.searchsorted(starts, bounds))
 
 
