@@ -106,7 +106,11 @@ def _halves(keys: list[bytes]) -> np.ndarray:
 
 
 def line_references(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document and distinct key of its lines: ``doc_id``, ``key_high``, ``key_low``."""
+    """One row per document and distinct key of its lines: ``doc_id``, ``key_high``, ``key_low``.
+
+    Ids are integers. A document without one has no rows: it keeps all of its
+    lines and takes none from others.
+    """
     def refer(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             keys = [list({k for k in line_keys(t)[1] if k}) for t in part["text"]]
@@ -115,7 +119,8 @@ def line_references(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             yield pd.DataFrame({"doc_id": owners, "key_high": halves[:, 0], "key_low": halves[:, 1]})
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return source.mapInPandas(refer, "doc_id bigint, key_high bigint, key_low bigint")
+    return source.where("doc_id is not null").mapInPandas(
+        refer, "doc_id bigint, key_high bigint, key_low bigint").distinct()
 
 
 def without_documents(references: DataFrame, removed: DataFrame) -> DataFrame:

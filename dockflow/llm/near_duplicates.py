@@ -52,14 +52,16 @@ def near_duplicates(
     connect to this one) and ``n_links`` (other documents that reach the
     threshold with it). Words are as in ``decontamination``; a text of fewer
     than ``width`` words is one run. Documents without words, null texts
-    included, equal each other. Ids are distinct integers; of rows that
-    repeat an id, each is a document and rows of the result repeat too.
+    included, equal each other. Ids are integers: rows without one are left
+    out, and repeated rows count as copies and repeat in the result. Other
+    columns are ignored.
 
     Documents with the same set are compared once, as one. The others are
     compared only within connected candidates, in blocks of bounded size, and
     only counts and one link per document and block leave a block.
     """
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")).where(
+        "doc_id is not null")
     depth = shared_depth(threshold, recall)
     signed = saved(source.select("doc_id", _signer(width, depth)("text").alias("s")).select("doc_id", "s.*"), "signatures")
     sets = saved(
@@ -156,7 +158,7 @@ def _blocks(candidates: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _comparer(width: int, threshold: float):
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("node", ignore_index=True)
+        block = block.drop_duplicates("node").sort_values("node", ignore_index=True)
         runs, text, _ = _run_sets(block["text"].tolist(), width)
         similar = _similar(runs, text, len(block), threshold)
         if block["row"].iat[0] != block["column"].iat[0]:

@@ -23,7 +23,7 @@ BUCKETS = 1 << 20
 #: Beginnings of words, in bytes, that are features beside whole words.
 STEMS = (4, 5)
 #: Features that the classifier looks at.
-FEATURES = 2048
+FEATURES = 256
 #: Texts of each kind that a fit uses at most, about; more are thinned out by a hash of their id.
 TRAINING_ROWS = 8_000
 
@@ -116,7 +116,7 @@ def _share(count: int) -> int:
 
 
 def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int = 30, batch: int = 512,
-          rate: float = 0.02, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+          rate: float = 0.05, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear classifier with the least non-negative positive-unlabelled risk.
 
     Both inputs hold a row of packed bits per text. The loss is the sigmoid
@@ -130,21 +130,18 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: in
     if not len(unlabelled):
         return w[:-1], 30.0
 
-    def slope(bits: np.ndarray, sign: float) -> tuple[float, np.ndarray]:
-        """Mean sigmoid loss against a label, and its gradient."""
-        x = np.unpackbits(bits, axis=1).astype(np.float64)
-        loss = 1 / (1 + np.exp(np.clip(sign * (x @ w[:-1] + w[-1]), -30, 30)))
-        pull = -sign * loss * (1 - loss) / len(x)
-        return loss.mean(), np.append(pull @ x, pull.sum())
+    def risk(bits: np.ndarray) -> tuple[float, np.ndarray]:
+        """Mean sigmoid loss of texts taken as harmless, and its gradient; taken as toxic, both turn round."""
+        x = np.unpackbits(bits, axis=1).astype(np.float32)
+        loss = 1 / (1 + np.exp(-np.clip(x @ w[:-1].astype(np.float32) + w[-1], -30, 30)))
+        pull = loss * (1 - loss) / len(x)
+        return loss.mean(), np.append(pull.astype(np.float32) @ x, pull.sum())
 
     for _ in range(epochs * max(1, len(unlabelled) // batch)):
-        p = positive[rng.integers(0, len(positive), min(batch, 4 * len(positive)))]
-        u = unlabelled[rng.integers(0, len(unlabelled), batch)]
-        _, toxic = slope(p, 1.0)
-        as_harmless, p_slope = slope(p, -1.0)
-        unlabelled_loss, u_slope = slope(u, -1.0)
+        p_loss, p_slope = risk(positive[rng.integers(0, len(positive), batch)])
+        u_loss, u_slope = risk(unlabelled[rng.integers(0, len(unlabelled), batch)])
         harmless = u_slope - prior * p_slope
-        gradient = prior * toxic + harmless if unlabelled_loss >= prior * as_harmless else -harmless
+        gradient = harmless - prior * p_slope if u_loss >= prior * p_loss else -harmless
         gradient[:-1] += decay * w[:-1]
         step += 1
         first = 0.9 * first + 0.1 * gradient
