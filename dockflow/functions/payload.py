@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c) -> Column:
@@ -19,39 +20,39 @@ def decoded_text(value) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def _ends_as_array(t: Column) -> Column:
-    """Spark's JSON reader stops after the first complete value; text after
-    the closing bracket means the message is not one JSON array."""
-    return t.rlike(r"\]\s*$")
+#: One rule for every JSON text: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_array_size(text) -> Column:
-    """Number of top-level elements when ``text`` is one JSON array, else null.
-
-    Counts without building the element texts, for reports that only need
-    how many readings a message holds.
-    """
-    t = _col(text)
-    return F.when(_ends_as_array(t), F.json_array_length(t))
+    """Number of top-level elements when ``text`` is one JSON array, else null."""
+    return F.size(fast_array_elements(text))
 
 
 def json_array_elements(text) -> Column:
-    """JSON text of each top-level element when ``text`` is a JSON array, else null.
-
-    The fast path is Spark's JSON reader with an ``array<string>`` schema. It
-    returns objects and arrays as their JSON text, but gives a JSON string
-    without its quotes and a JSON null as SQL null. Messages holding such
-    elements (rare) are re-split through the variant reader, which serializes
-    every element exactly; a message it rejects, such as one with a repeated
-    object key, keeps the fast split with null written as ``null``.
+    """JSON text of each top-level element when ``text`` is one JSON array, else null.
+
+    The fast split is Spark's JSON reader with an ``array<string>`` schema. It
+    gives objects and arrays as their JSON text, but a JSON string without its
+    quotes and a JSON null as SQL null. Messages that may hold such elements
+    (rare) are also split by the variant reader, which knows the type of every
+    element; objects keep the text of the fast split. The variant reader
+    rejects a message with a repeated object key. There a string counts as
+    one unless it reads like a number, a truth value or an array.
     """
     return exact_array_elements(text, fast_array_elements(text))
 
 
 def fast_array_elements(text) -> Column:
-    """The fast split of :func:`json_array_elements`: Spark's reader, strings unquoted."""
+    """The fast split of :func:`json_array_elements`: Spark's reader, strings unquoted.
+
+    The reader stops after the first complete value. Read as a field of an
+    object and as an element of an array, a text is complete in both only if
+    it is exactly one value.
+    """
     t = _col(text)
-    return F.when(_ends_as_array(t), F.from_json(t, "array<string>"))
+    field = F.from_json(F.concat(F.lit('{"a":'), t, F.lit("}")), "a array<string>", STRICT_JSON)["a"]
+    return F.when(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, field)
 
 
 def exact_array_elements(text, fast) -> Column:
@@ -61,12 +62,32 @@ def exact_array_elements(text, fast) -> Column:
     earlier projection, and use it both for the check and as the result.
     """
     t, f = _col(text), _col(fast)
-    needs_exact = F.exists(f, lambda e: e.isNull() | ~(e.startswith("{") & e.endswith("}")))
-    exact = F.transform(
-        F.try_variant_get(F.try_parse_json(t), "$", "array<variant>"), lambda v: F.to_json(v)
-    )
-    patched = F.transform(f, lambda e: F.coalesce(e, F.lit("null")))
-    return F.when(needs_exact, F.coalesce(exact, patched)).otherwise(f)
+    # A string element may read like an object: its text then begins with a brace, plain or escaped.
+    needs_exact = F.exists(f, lambda e: e.isNull() | ~e.startswith("{")) | t.contains('"{') | t.contains('"\\u007')
+    typed = F.try_variant_get(F.try_parse_json(t), "$", "array<variant>")
+    exact = F.zip_with(f, typed, lambda e, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), e).otherwise(F.to_json(v)))
+    quoted = F.transform(f, lambda e: F.when(e.isNull(), "null").when(
+        e.rlike(r"^(\{|\[|-?\d|true$|false$)"), e).otherwise(F.regexp_extract(F.to_json(F.array(e)), r"(?s)^\[(.*)\]$", 1)))
+    return F.when(needs_exact, F.when(typed.isNull(), quoted).otherwise(exact)).otherwise(f)
+
+
+def json_fields(element, schema: T.StructType) -> Column:
+    """Struct of the fields of ``schema`` in an object's JSON text, for :func:`json_field`."""
+    types = T.StructType([
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in schema.fields])
+    return F.from_json(_col(element), types, STRICT_JSON)
+
+
+def json_field(fields, field: T.StructField) -> Column:
+    """One field of :func:`json_fields`; null if absent, null or of another JSON type.
+
+    Spark's reader turns any value into text for a string field, so text
+    fields are read with their type and kept only if that is a string.
+    """
+    value = _col(fields)[field.name]
+    if isinstance(field.dataType, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
 
 
 def is_json_object(element) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 _DAY_US = 86_400_000_000
 _HOUR_US = 3_600_000_000
+# Milliseconds that fit a timestamp, which counts microseconds in 64 bits.
+_MAX_MS = (2**63 - 1) // 1000
 
 
 def _col(c) -> Column:
@@ -21,8 +23,8 @@ def _col(c) -> Column:
 
 
 def epoch_ms_to_timestamp(ms) -> Column:
-    """Exact timestamp of epoch milliseconds, keeping the fraction."""
-    return F.timestamp_millis(_col(ms))
+    """Exact timestamp of epoch milliseconds, keeping the fraction; null outside a timestamp's range."""
+    return F.timestamp_millis(F.when(_col(ms).between(-_MAX_MS, _MAX_MS), _col(ms)))
 
 
 def _date_of_micros(us: Column) -> Column:

@@ -79,8 +79,7 @@ def without_orphans(
     keys = station_keys(stations)
     cond = (F.col(fact_city) == F.col("_city")) & (F.col(fact_number) == F.col("_number"))
     has_null = F.col(fact_city).isNull() | F.col(fact_number).isNull()
-    matched = facts.where(~has_null).join(keys, cond, "left_semi")
-    return matched.unionByName(facts.where(has_null))
+    return facts.join(keys, cond, "left").where(has_null | F.col("_city").isNotNull()).drop("_city", "_number")
 
 
 def foreign_key_check(facts: DataFrame, stations: DataFrame) -> DataFrame:

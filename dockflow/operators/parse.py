@@ -17,16 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions.payload import decoded_text, exact_array_elements, fast_array_elements
+from dockflow.functions.payload import decoded_text, exact_array_elements, fast_array_elements, json_field, json_fields
 from dockflow.functions.timeparts import epoch_ms_to_timestamp
 from dockflow.schemas import READING_FIELDS
 
 
-def decode_payload(log: DataFrame, col: str = "value", out: str = "text") -> DataFrame:
-    """Add ``out``: the message bytes as valid UTF-8 text."""
-    return log.withColumn(out, decoded_text(col))
-
-
 def parse_json_array(df: DataFrame, col: str = "text", out: str = "elements") -> DataFrame:
     """Add ``out``: JSON texts of the top-level array elements, null unless an array.
 
@@ -40,39 +35,22 @@ def parse_json_array(df: DataFrame, col: str = "text", out: str = "elements") ->
     return fast.select(*rest, exact_array_elements(col, "_fast").alias(out))
 
 
-def explode_snapshot(df: DataFrame, col: str = "elements") -> DataFrame:
-    """One row per array element with its 0-based ``pos``; null or empty arrays give none."""
-    rest = [c for c in df.columns if c != col]
-    exploded = df.select(*rest, F.posexplode_outer(col).alias("pos", "element"))
-    return exploded.where(F.col("pos").isNotNull())
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a batch frame held in fewer partitions than cores, before costly parsing.
-
-    JSON parsing runs one task per input partition. A log in fewer splits
-    than the session has cores (a small file with few row groups, a small
-    micro-batch) is spread round-robin first; a large log has far more splits
-    than cores and is left alone, without a shuffle. Streams are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def log_elements(log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def log_elements(log: DataFrame, carry: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Elements of every usable message: timestamp, partition, offset, pos, element.
 
+    Parsing runs one task per split of the log. For a log in few splits (one
+    file, a small micro-batch), ``partitions`` deals the messages to so many
+    tasks first, at the cost of shuffling their payloads.
+
     The explode keeps empty messages as one null row and drops it after the
     generator. A plain ``posexplode`` would let the optimizer infer a
     non-empty-array filter and push it, with the whole JSON split inlined,
     below the projection, so every message would be split twice.
     """
     keep = ["timestamp", "partition", "offset", *[c for c in carry if c not in ("timestamp", "partition", "offset")]]
-    source = spread_small(log.select(*keep, "value"))
+    source = log.select(*keep, "value")
+    if partitions:
+        source = source.repartition(partitions)
     text = source.select(*keep, decoded_text("value").alias("_text"))
     split = parse_json_array(text, "_text", "elements")
     exploded = split.select(*keep, F.posexplode_outer("elements").alias("pos", "element"))
@@ -87,19 +65,20 @@ def parse_station_json(df: DataFrame, col: str = "element", schema: T.StructType
     ``last_update`` (epoch ms) becomes an exact timestamp.
     """
     rest = [c for c in df.columns if c != col]
-    parsed = df.select(*rest, F.from_json(F.col(col), schema).alias("_reading"))
+    parsed = df.select(*rest, json_fields(col, schema).alias("_reading"))
     return flatten_reading(parsed, "_reading", schema)
 
 
 def flatten_reading(df: DataFrame, col: str, schema: T.StructType = READING_FIELDS) -> DataFrame:
-    """Lift the parsed struct's fields to columns beside the others.
+    """Lift the fields that ``json_fields`` read to columns beside the others.
 
-    ``last_update`` arrives in epoch milliseconds and leaves as a timestamp.
+    ``last_update`` arrives in epoch milliseconds and leaves as a timestamp,
+    null if it is outside a timestamp's range.
     """
     rest = [c for c in df.columns if c != col]
     fields = []
     for f in schema.fields:
-        c = F.col(f"{col}.{f.name}")
+        c = json_field(col, f)
         if f.name == "last_update":
             c = epoch_ms_to_timestamp(c)
         fields.append(c.alias(f.name))
@@ -107,14 +86,15 @@ def flatten_reading(df: DataFrame, col: str, schema: T.StructType = READING_FIEL
 
 
 def parse_readings(
-    log: DataFrame, schema: T.StructType = READING_FIELDS, carry: Sequence[str] = ()
+    log: DataFrame, schema: T.StructType = READING_FIELDS, carry: Sequence[str] = (), partitions: int | None = None
 ) -> DataFrame:
     """Typed readings of a log: one row per array element of every usable message.
 
     Columns: timestamp, partition, offset, pos, the fields of ``schema`` and
-    any ``carry`` columns of the log (such as ``key``) at the end.
+    any ``carry`` columns of the log (such as ``key``) at the end. See
+    :func:`log_elements` for ``partitions``.
     """
-    elements = log_elements(log, carry)
+    elements = log_elements(log, carry, partitions)
     readings = parse_station_json(elements, "element", schema)
     head = ["timestamp", "partition", "offset", "pos"]
     tail = [c for c in carry if c not in head]

@@ -10,16 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dockflow.functions.payload import decoded_text, is_json_object, json_array_size
+from dockflow.functions.payload import decoded_text, is_json_object, json_array_size, json_fields
 from dockflow.functions.timeparts import is_utc, local_date, local_hour, utc_date
 from dockflow.operators.latest import current_by_station
-from dockflow.operators.parse import log_elements, spread_small
+from dockflow.operators.parse import log_elements, parse_station_json
+from dockflow.schemas import READING_FIELDS
 
 # Rows per block of an ordered scan; a block is the largest unit one task orders.
 SCAN_BLOCK_ROWS = 1 << 20
-# Width of a time block for per-city scans of message times.
-SCAN_BLOCK_MS = 3_600_000
+# Width of a time block for per-city scans of message times; it bounds the distinct times of a block.
+SCAN_BLOCK_MS = 900_000
+# How far a station's update time may lie after and before its message.
+FUTURE_MS = 3_600_000
+PAST_MS = 30 * 86_400_000
 
 
 def message_sizes(log: DataFrame) -> DataFrame:
@@ -28,7 +33,7 @@ def message_sizes(log: DataFrame) -> DataFrame:
     ``size`` is null unless the message is one JSON array; elements are
     counted without being split out.
     """
-    return spread_small(log).withColumn("city", decoded_text("key")).withColumn(
+    return log.withColumn("city", decoded_text("key")).withColumn(
         "size", json_array_size(decoded_text("value"))
     )
 
@@ -133,15 +138,14 @@ def late_message_report(log: DataFrame, block_rows: int = SCAN_BLOCK_ROWS) -> Da
 def poll_gap_report(log: DataFrame, threshold_ms: int = 30_000, block_ms: int = SCAN_BLOCK_MS) -> DataFrame:
     """Gaps longer than ``threshold_ms`` between consecutive distinct message times per city.
 
-    Times are split into hour blocks; a block's first time is compared with
-    the last time of the city's previous non-empty block.
+    Repeated times are reduced before the first shuffle. Times are then split
+    into blocks, which hold at most one time per millisecond; a block's first
+    time is compared with the last time of the city's previous non-empty block.
     """
-    # One shuffle by (city, block) serves the distinct and the window after it.
     times = (
         log.where(F.col("key").isNotNull())
         .select(decoded_text("key").alias("city"), "timestamp")
         .withColumn("_block", F.floor(F.unix_millis("timestamp") / F.lit(int(block_ms))).cast("long"))
-        .repartition("city", "_block")
         .distinct()
     )
     blocks = times.groupBy("city", "_block").agg(F.max("timestamp").alias("_bmax"))
@@ -366,14 +370,43 @@ def _cut_at_midnight(spans: DataFrame, keep, tz: str = "UTC") -> DataFrame:
     return pieces.select(F.date_from_unix_date(F.col("_day").cast("int")).alias("date"), *keep, length.alias("_micros"))
 
 
+def implausible_time(update_ms, sent_ms):
+    """``future`` or ``past`` if a station's clock is plainly wrong, else null.
+
+    A report cannot be updated over an hour after its message was sent, and
+    one over 30 days old says nothing about the station any more.
+    """
+    return F.when(update_ms > sent_ms + FUTURE_MS, "future").when(update_ms < sent_ms - PAST_MS, "past")
+
+
+def implausible_time_report(log: DataFrame) -> DataFrame:
+    """Readings with an implausible ``last_update``, with the time as their message gives it.
+
+    Any 64-bit integer is judged, also one outside a timestamp's range.
+    """
+    station = T.StructType([READING_FIELDS["contract_name"], READING_FIELDS["number"]])
+    elements = log_elements(log, ["topic"]).withColumn(
+        "last_update_ms", json_fields("element", T.StructType([T.StructField("last_update", T.LongType())]))["last_update"])
+    times = parse_station_json(elements, "element", station)
+    return times.withColumn("reason", implausible_time(F.col("last_update_ms"), F.unix_millis("timestamp"))).where(
+        "reason is not null").select(
+        "topic", "partition", "offset", "pos", "timestamp", "contract_name", "number", "last_update_ms", "reason")
+
+
+def with_plausible_time(readings: DataFrame) -> DataFrame:
+    """Readings without those that :func:`implausible_time_report` lists."""
+    reason = implausible_time(F.unix_millis("last_update"), F.unix_millis("timestamp"))
+    return readings.where(reason.isNull())
+
+
 def _report_spans(readings: DataFrame, values) -> DataFrame:
-    """Spans between consecutive distinct reports of each station.
+    """Spans between consecutive distinct reports of each station, whose times are plausible.
 
     Each span runs from a report's ``last_update`` to the station's next
     report and carries the earlier report's ``values``. The span after a
     station's newest report has no known end and is left out.
     """
-    paired = with_previous_report(station_reports(readings, values), values)
+    paired = with_previous_report(station_reports(with_plausible_time(readings), values), values)
     return paired.where(F.col("previous_update").isNotNull()).select(
         "contract_name", "number", *[F.col(f"previous_{v}").alias(v) for v in values],
         F.unix_micros("previous_update").alias("_start"), F.unix_micros("last_update").alias("_end"),
@@ -388,7 +421,8 @@ def station_status_durations(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     midnights of ``tz`` and every piece adds its length to the date and
     status it covers, so a station closed from 22:00 to 02:00 gets two hours
     on each day. The span after a station's newest report has no known end
-    and is not counted, nor is time after a report without a status. Spans
+    and is not counted, nor is time after a report without a status. Reports with
+    an implausible time (see :func:`implausible_time_report`) are left out. Spans
     come from the day-block pairing of :func:`with_previous_report`, and a
     span yields one row per day it touches, so no station is gathered into
     one task.

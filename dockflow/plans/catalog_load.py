@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.operators.catalog import fit_string_widths
 from dockflow.operators.integrity import split_by_key
 from dockflow.schemas import STATION_KEY, STATION_WIDTHS
-from dockflow.session import read_table, run_dir
+from dockflow.session import read_table, run_dir, saved
 from dockflow.sources.catalog import catalog_json_scan
 from dockflow.sources.sinks import replace_table
 
@@ -35,7 +35,7 @@ def load_catalog(
     Keys are checked on the uncut values; with ``cut_widths`` the loaded
     strings are then cut to the row store's declared widths.
     """
-    rows = catalog_json_scan(files)
+    rows = saved(catalog_json_scan(files), "catalog-rows")
     accepted, rejected = split_by_key(rows, STATION_KEY)
     if cut_widths:
         accepted = fit_string_widths(accepted, STATION_WIDTHS)

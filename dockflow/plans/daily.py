@@ -24,10 +24,10 @@ from dockflow.operators.integrity import orphans, without_orphans
 from dockflow.operators.parse import parse_readings
 from dockflow.operators.rollup import hourly_rollup
 from dockflow.schemas import BATCH_READING_FIELDS, DEFAULT_CITIES, FACT_KEY, FACTS_SCHEMA
-from dockflow.session import read_table, run_dir, shared_dir, table_path
+from dockflow.session import read_table, run_dir, saved, shared_dir, table_path
 from dockflow.sources.catalog import catalog_json_scan
 from dockflow.sources.log import log_day_scan, read_log
-from dockflow.sources.sinks import append, overwrite_partitions, replace_table
+from dockflow.sources.sinks import append, overwrite_day, overwrite_partitions, replace_table
 
 FACT_COLUMNS = [f.name for f in FACTS_SCHEMA.fields]
 DAILY_COLUMNS = ["id", "ingest_day", *FACT_COLUMNS[1:]]
@@ -54,21 +54,17 @@ def daily_rollup(
 ) -> DataFrame:
     """Run the daily job for ``day`` and return the day's stored facts.
 
-    The facts are checkpointed once (they are small next to the log) and
+    The facts are stored once (they are small next to the log) and
     both outputs are written from that copy, so the log is read once and a
     lost executor does not make the two outputs disagree.
     """
     d = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    shared_dir(log.sparkSession)
-    facts = day_facts(log, d, tz, contracts).checkpoint()
-    ingest = F.lit(d).alias("ingest_day")
-
-    rejected = orphans(facts, stations).select(ingest, *facts.columns)
-    overwrite_partitions(rejected, rejects_path, ["ingest_day"])
+    facts = saved(day_facts(log, d, tz, contracts), "day-facts")
+    overwrite_day(orphans(facts, stations), rejects_path, "ingest_day", d)
 
     start = (d - dt.date(1970, 1, 1)).days * DAY_ID_STRIDE + 1
     kept = fact_ids(without_orphans(facts, stations), start=start)
-    overwrite_partitions(kept.select("id", ingest, *FACT_COLUMNS[1:]), facts_path, ["ingest_day"])
+    overwrite_day(kept.select(*FACT_COLUMNS), facts_path, "ingest_day", d)
     stored = facts_read(kept.sparkSession, facts_path)
     return stored.where(F.col("ingest_day") == F.lit(d))
 
@@ -160,7 +156,7 @@ def _history_copy(spark: SparkSession, root: str, path: str, by_date: bool) -> N
 
 def _accepted_day_facts(spark: SparkSession, root: str, day: str) -> DataFrame:
     log, stations = _inputs(spark, root)
-    return without_orphans(day_facts(log, day), stations)
+    return saved(without_orphans(day_facts(log, day), stations), "accepted-facts")
 
 
 def facts_append_job(spark: SparkSession, root: str, day: str = "2024-10-27") -> DataFrame:

@@ -18,7 +18,7 @@ from dockflow.functions.timeparts import utc_date
 from dockflow.schemas import LOG_COLUMNS, LOG_SCHEMA
 from dockflow.session import run_dir, shared_dir, table_path
 from dockflow.sources.log import log_day_scan, read_log
-from dockflow.sources.sinks import append, overwrite_partitions
+from dockflow.sources.sinks import append, overwrite_day, overwrite_partitions
 
 FILE_LOG_SCHEMA = T.StructType(LOG_SCHEMA.fields + [T.StructField("ingest_day", T.DateType())])
 FILE_LOG_COLUMNS = [f.name for f in FILE_LOG_SCHEMA.fields]
@@ -32,10 +32,13 @@ def archive_log(log: DataFrame, path: str, day: str | dt.date | None = None) ->
     """Copy a log (or one UTC day of it) into a file log partitioned by ``ingest_day``.
 
     The days written are replaced, the others untouched, so a rerun never
-    stores a message twice.
+    stores a message twice. A named day is replaced even if it is now empty.
     """
-    part = log if day is None else log_day_scan(log, day, "UTC")
-    overwrite_partitions(with_ingest_day(part), path, ["ingest_day"])
+    if day is None:
+        overwrite_partitions(with_ingest_day(log), path, ["ingest_day"])
+    else:
+        d = dt.date.fromisoformat(day) if isinstance(day, str) else day
+        overwrite_day(with_ingest_day(log_day_scan(log, d, "UTC")), path, "ingest_day", d)
 
 
 def read_file_log(spark: SparkSession, path: str) -> DataFrame:

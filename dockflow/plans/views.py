@@ -23,7 +23,7 @@ from dockflow.operators.parse import log_elements
 from dockflow.operators.parse import parse_json_array as _split
 from dockflow.operators.parse import parse_readings as _parse
 from dockflow.schemas import BATCH_READING_FIELDS
-from dockflow.session import read_table, table_path
+from dockflow.session import read_table, saved, table_path
 from dockflow.sources.catalog import catalog_json_scan as _catalog_scan
 from dockflow.sources.catalog import station_list_scan as _list_scan
 from dockflow.sources.log import log_day_scan as _day_scan
@@ -161,7 +161,7 @@ def day_facts(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFram
 
 def surrogate_id(spark: SparkSession, root: str) -> DataFrame:
     """The report day's facts numbered 1..n, as the fact table's identity column numbers new rows."""
-    return fact_ids(day_facts(spark, root), start=1)
+    return fact_ids(saved(day_facts(spark, root), "day-facts"), start=1)
 
 
 # Newest readings ---------------------------------------------------------
@@ -234,6 +234,12 @@ def poll_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.poll_gap_report(log(spark, root), threshold_ms=30_000)
 
 
+def implausible_time_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of both logs whose station clock is over an hour ahead of or 30 days behind the message."""
+    logs = [read_log(spark, table_path(root, name)) for name in ("snapshot_log", "metro_log")]
+    return reports.implausible_time_report(logs[0].unionByName(logs[1], allowMissingColumns=True))
+
+
 def messages_per_city_day(spark: SparkSession, root: str) -> DataFrame:
     """Messages, unusable messages and readings per UTC ingest day and city, for volume monitoring."""
     return reports.messages_per_city_day(log(spark, root))

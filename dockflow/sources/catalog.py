@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.payload import is_json_object, json_array_elements
+from dockflow.functions.payload import is_json_object, json_array_elements, json_field, json_fields
 from dockflow.operators.catalog import union_catalogs
 from dockflow.operators.filters import tag_city
 from dockflow.schemas import CATALOG_FIELDS
@@ -36,8 +36,8 @@ def catalog_json_scan(files: DataFrame, body: str = "body", city: str = "city")
     elements = files.select(
         F.col(city).alias("city"), F.explode(json_array_elements(_strip_bom(body))).alias("element")
     ).where(is_json_object("element"))
-    parsed = elements.select("city", F.from_json("element", CATALOG_FIELDS).alias("s"))
-    return parsed.select("city", *[F.col("s." + f.name).alias(f.name) for f in CATALOG_FIELDS.fields])
+    parsed = elements.select("city", json_fields("element", CATALOG_FIELDS).alias("s"))
+    return parsed.select("city", *[json_field("s", f).alias(f.name) for f in CATALOG_FIELDS.fields])
 
 
 def read_catalog_files(spark: SparkSession, paths_by_city: Mapping[str, str | Iterable[str]]) -> DataFrame:

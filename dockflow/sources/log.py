@@ -127,31 +127,38 @@ def _stream_path(path: str) -> str:
     return path
 
 
+def _first_start(spark: SparkSession, path: str | None) -> Column:
+    """The time that the first start of a query stored in ``path``; this start stores it if none has."""
+    if path is None:
+        raise ValueError("a stream that starts at 'latest' needs start_path, to resume from the same moment")
+    now = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
+    spark.createDataFrame([(now,)], "started bigint").write.mode("ignore").parquet(path)
+    return F.timestamp_micros(F.lit(spark.read.schema("started bigint").parquet(path).first()[0]))
+
+
 def log_stream_source(
     spark: SparkSession,
     path: str,
     starting: str | dt.datetime = "earliest",
-    fail_on_data_loss: bool = False,
     max_files_per_trigger: int | None = None,
+    start_path: str | None = None,
 ) -> DataFrame:
     """Tail a Parquet file log as a stream with the declared record schema.
 
     ``starting='latest'`` (or an instant) delivers only messages of files
     written after that moment, filtered on the file's modification time,
-    which Spark uses to skip older files. The source's own file log in the
-    checkpoint remembers every file it has seen, so a query resuming from a
-    checkpoint should use the default start and then picks up exactly the
-    files that arrived while it was stopped. File logs have no offsets to
-    lose; ``fail_on_data_loss`` applies to Kafka (see
-    :func:`kafka_stream_source`).
+    which Spark uses to skip older files. ``latest`` needs ``start_path``, a
+    folder that belongs to the query's checkpoint: the first start stores its
+    time there and every later one goes by it, so messages that arrive while
+    the query is stopped are delivered. Files that are gone are skipped.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("ignoreMissingFiles", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     df = reader.parquet(_stream_path(path))
     if starting != "earliest":
-        since = dt.datetime.now(dt.timezone.utc) if starting == "latest" else starting
-        df = df.where(F.col("_metadata.file_modification_time") > _ts_literal(since.astimezone(dt.timezone.utc)))
+        since = _first_start(spark, start_path) if starting == "latest" else _ts_literal(starting.astimezone(dt.timezone.utc))
+        df = df.where(F.col("_metadata.file_modification_time") > since)
     return df.select(*LOG_COLUMNS)
 
 

@@ -7,6 +7,7 @@ replaces that day and leaves every other partition untouched.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def overwrite_day(df: DataFrame, path: str, column: str, day: dt.date) -> None:
+    """Replace the partition of one day by ``df``, also when that is empty; leave the others as they are."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+
+
+def kafka_publish_options(servers: str, topic: str) -> dict[str, str]:
+    """Options of Spark's Kafka sink: a message counts as sent once the leader of its partition has it."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "1"}
+
+
+def kafka_publish(documents: DataFrame, servers: str, topic: str, payload: str = "payload") -> None:
+    """Send each document to a topic as one unkeyed UTF-8 message."""
+    messages = documents.select(documents[payload].cast("string").alias("value"))
+    messages.write.format("kafka").options(**kafka_publish_options(servers, topic)).save()
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     w = df.write.mode("append")
     if partition_by:

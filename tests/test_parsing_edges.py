@@ -12,7 +12,14 @@ from dockflow.functions.timeparts import local_date, local_hour, utc_date, utc_h
 from dockflow.operators.filters import filter_contract_in
 from dockflow.operators.lookup import status_flags
 from dockflow.operators.parse import parse_readings
-from dockflow.operators.reports import bad_element_report, bad_message_report
+from dockflow.operators.reports import (
+    bad_element_report,
+    bad_message_report,
+    implausible_time_report,
+    messages_per_city_day,
+    station_status_durations,
+)
+from dockflow.sources.catalog import catalog_json_scan
 from helpers import at, log_df, message, ms, station
 
 
@@ -27,13 +34,13 @@ def test_decoding_replaces_each_maximal_bad_subsequence(spark):
 
 def test_array_elements_keep_exact_json_text(spark):
     texts = ['[{"a":1,"b":{"c":2}}, 7, null, "str", [1,2], true]', "[]", "[1,2", '{"a":1}', None,
-             '[{"a":1,"a":2}, null]', "[1] x", ' [1]\n ']
+             '[{"a":1,"a":2}, null, "str"]', "[1] x", ' [1]\n ']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(json_array_elements("t")).collect()]
     assert [json.loads(e) for e in got[0]] == [{"a": 1, "b": {"c": 2}}, 7, None, "str", [1, 2], True]
     assert got[1] == []
     assert got[2] is None and got[3] is None and got[4] is None
-    assert [json.loads(e) for e in got[5]] == [{"a": 2}, None]
+    assert [json.loads(e) for e in got[5]] == [{"a": 2}, None, "str"]
     assert got[6] is None and got[7] == ["1"]
 
 
@@ -112,3 +119,65 @@ def test_clock_change_hours_ignore_the_session_zone(spark):
             assert utc == [(dt.date(2023, 10, 29), 0), (dt.date(2023, 10, 29), 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_only_one_complete_json_array_counts(spark):
+    t = at(0)
+    reading = json.dumps(station(1, last_update=ms(t)))
+    # Made-up texts that a lenient reader could take for an array.
+    bad = ["[1] [2]", "[1],[2]", "[1]]", "[1]} x", '[1], "b": [2]', "['a']", "[NaN]", "[1,]", "", "7", '"[]"',
+           "[" + reading.replace("STATION", "A\tB") + "]", "[" + reading + "] [" + reading + "]"]
+    log = log_df(spark, [message(i, t, text) for i, text in enumerate(bad)] + [message(99, t, "[" + reading + "]")])
+    assert [r["offset"] for r in parse_readings(log).collect()] == [99]
+    assert {r["offset"]: r["reason"] for r in bad_message_report(log).collect()} == dict.fromkeys(range(len(bad)), "not_array")
+    total = messages_per_city_day(log).first()
+    assert (total["messages"], total["unusable"], total["readings"]) == (len(bad) + 1, len(bad), 1)
+
+
+def test_string_elements_that_read_like_objects_are_no_readings(spark):
+    t = at(0)
+    log = log_df(spark, [
+        message(0, t, json.dumps([station(1, last_update=ms(t)), '{"number": 9}'])),
+        message(1, t, '["\\u007b\\"number\\": 9}"]'),
+    ])
+    assert sorted((r["offset"], r["pos"], r["number"]) for r in parse_readings(log).collect()) == [
+        (0, 0, 1), (0, 1, None), (1, 0, None)]
+    got = {(r["offset"], r["pos"]): json.loads(r["element"]) for r in bad_element_report(log).collect()}
+    assert got == {(0, 1): '{"number": 9}', (1, 0): '{"number": 9}'}
+
+
+def test_fields_of_another_json_type_are_null(spark):
+    t = at(0)
+    odd = station(1, last_update=ms(t), name=123, status=True, city={"x": 1})
+    whole = station(2, last_update=ms(t)) | {"available_bikes": 5.0}
+    for tail in ([], [7]):
+        log = log_df(spark, [message(0, t, [odd, whole, *tail])])
+        rows = {r["number"]: r for r in parse_readings(log).collect()}
+        assert (rows[1]["name"], rows[1]["status"], rows[1]["contract_name"]) == (None, None, None)
+        assert rows[2]["available_bikes"] is None and rows[2]["name"] == "002 - STATION"
+    files = spark.createDataFrame([("p", "c", '[{"number": 1, "name": 5, "address": "a"}]')], "path string, city string, body string")
+    row = catalog_json_scan(files).first()
+    assert (row["number"], row["name"], row["address"]) == (1, None, "a")
+
+
+def test_times_outside_the_range_of_timestamps_are_null_and_reported(spark):
+    t = at(0)
+    hour, month = 3_600_000, 30 * 86_400_000
+    times = [ms(t) * 1_000_000, -(2**63), 0, ms(t) // 1000, ms(t) + hour, ms(t) + hour + 1, ms(t) - month, ms(t) - month - 1, None]
+    log = log_df(spark, [message(0, t, [station(i, last_update=u) for i, u in enumerate(times)])])
+    readings = {r["number"]: r["ms"] for r in parse_readings(log).select("number", F.unix_millis("last_update").alias("ms")).collect()}
+    assert readings == {i: None if i < 2 else u for i, u in enumerate(times)}
+    got = {r["number"]: (r["last_update_ms"], r["reason"]) for r in implausible_time_report(log).collect()}
+    assert got == {i: (times[i], "future" if i in (0, 5) else "past") for i in (0, 1, 2, 3, 5, 7)}
+
+
+def test_implausible_times_add_no_days_to_durations(spark):
+    t = at(0)
+    log = log_df(spark, [
+        message(0, t, [station(1, last_update=0)]),
+        message(1, at(60), [station(1, last_update=ms(t))]),
+        message(2, at(120), [station(1, last_update=ms(at(60)))]),
+        message(3, at(180), [station(1, last_update=ms(t) * 100)]),
+    ])
+    rows = station_status_durations(parse_readings(log)).collect()
+    assert [(r["date"], r["duration_ms"]) for r in rows] == [(dt.date(2024, 1, 1), 60_000)]

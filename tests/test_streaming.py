@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from dockflow.plans.streams import finish
+from dockflow.schemas import LOG_SCHEMA
 from dockflow.sources.log import log_stream_source
 from dockflow.streaming import windowed
 from dockflow.streaming.live import live_readings, live_snapshot_stream, snapshot_scan
@@ -104,12 +105,19 @@ def test_latest_start_skips_files_already_in_the_log(spark, tmp_path):
     log_path, out = str(tmp_path / "log"), str(tmp_path / "out")
     write_log(spark, [message(0, at(1), [station(1, last_update=ms(at(0)))])], log_path)
     time.sleep(1.5)
-    stream = log_stream_source(spark, log_path, starting="latest")
+
+    def run():
+        stream = log_stream_source(spark, log_path, starting="latest", start_path=out + "_start")
+        q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", out + "_ckpt")
+        finish(q.trigger(availableNow=True).start())
+        return sorted(r["offset"] for r in spark.read.schema(LOG_SCHEMA).parquet(out).collect())
+
+    assert run() == []
+    # Messages that arrive while the query is stopped are delivered when it resumes.
     time.sleep(1.5)
     write_log(spark, [message(1, at(2), [station(2, last_update=ms(at(0)))])], log_path)
-    q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", out + "_ckpt")
-    finish(q.trigger(availableNow=True).start())
-    assert [r["offset"] for r in spark.read.parquet(out).collect()] == [1]
+    assert run() == [1]
+    assert run() == [1]
 
 
 def test_snapshot_scan_waits_for_a_complete_folder(spark, tmp_path):
