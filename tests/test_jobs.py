@@ -7,8 +7,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from dockflow.operators.integrity import without_orphans
 from dockflow.plans.catalog_load import load_catalog
-from dockflow.plans.daily import append_facts, daily_rollup, facts_read, history_read, upsert_facts
+from dockflow.plans.daily import append_facts, daily_rollup, day_facts, facts_read, history_read, upsert_facts
 from dockflow.plans.log_jobs import archive_log, publish_documents, read_file_log
 from dockflow.schemas import FACTS_SCHEMA
 from dockflow.sources.sinks import overwrite_partitions, replace_table
@@ -52,6 +53,36 @@ def test_daily_rollup_rejects_orphans_and_reruns_idempotently(spark, tmp_path):
     assert facts_read(spark, facts_path).count() == 4
 
 
+def test_a_rerun_after_the_catalog_changed_leaves_no_old_rows(spark, tmp_path):
+    facts_path, rejects_path = str(tmp_path / "bikes"), str(tmp_path / "rejects")
+
+    def run(stations):
+        catalog = spark.createDataFrame(stations, "city string, number int")
+        stored = daily_rollup(_day_log(spark), catalog, facts_path, rejects_path, DAY.date())
+        schema = "contract_name string, number int"
+        rejected = spark.read.schema(schema).parquet(f"{rejects_path}/ingest_day={DAY.date()}")
+        return {r["number"] for r in stored.collect()}, {r["number"] for r in rejected.collect()}
+
+    assert run([("bruxelles", 1), ("namur", 3)]) == ({1, 3, None}, {7})
+    assert run([("bruxelles", 1), ("bruxelles", 7), ("namur", 3)]) == ({1, 3, 7, None}, set())
+    assert run([]) == ({None}, {1, 3, 7})
+
+
+def test_an_archived_day_that_is_now_empty_is_emptied(spark, tmp_path):
+    path = str(tmp_path / "log")
+    archive_log(_day_log(spark), path)
+    other_day = (DAY + dt.timedelta(days=1)).date()
+    archive_log(_day_log(spark).where("offset = 2"), path, DAY.date())
+    assert [(r["offset"], r["ingest_day"]) for r in read_file_log(spark, path).collect()] == [(2, other_day)]
+
+
+def test_each_input_is_parsed_once(spark, tmp_path):
+    log, stations = _day_log(spark), _catalog(spark)
+    log.write.parquet(str(tmp_path / "log"))
+    facts = without_orphans(day_facts(spark.read.parquet(str(tmp_path / "log")), DAY.date()), stations)
+    assert facts._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+
 def _history(spark, path):
     rows = [
         (1, dt.date(2024, 3, 5), "bruxelles", 1, 0, 20, 1, 19),
