@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.tables import saved
 from dockflow.llm.words import FOLDED_WORDS, Words, chunks, split_words
+from dockflow.session import saved
 
 #: Benchmark text that is held in memory at once; more is searched in several passes.
 BLOCK_BYTES = 32 << 20

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.tables import saved
+from dockflow.session import saved
+
 
 SHORTEST = 10
 #: Buckets of a filter, of four fingerprints each; a power of two.

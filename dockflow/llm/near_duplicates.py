@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.components import connected_components
-from dockflow.llm.tables import saved
 from dockflow.llm.words import FOLDED_WORDS, chunks, split_words
+from dockflow.session import saved
 
 TREES = 24
 LABEL = 12

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.statistics import COUNTS
-from dockflow.llm.tables import saved
+from dockflow.session import saved
 
 FEATURES = 256
 RIDGE = 1.0

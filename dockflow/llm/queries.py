@@ -21,8 +21,7 @@ from dockflow.llm import (
     toxicity,
     url_rules,
 )
-from dockflow.llm.tables import saved
-from dockflow.session import read_table
+from dockflow.session import read_table, saved
 
 #: Hosts and path beginnings that decide whether a page is taken.
 URL_RULES = [

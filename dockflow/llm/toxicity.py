@@ -16,14 +16,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.tables import saved
 from dockflow.llm.words import FOLDED_WORDS, chunks, mixed, split_words
+from dockflow.session import saved
 
 BUCKETS = 1 << 20
 #: Beginnings of words, in bytes, that are features beside whole words.
 STEMS = (4, 5)
 #: Features that the classifier looks at.
 FEATURES = 256
+#: Standard errors by which a feature must be more frequent in toxic texts.
+SURE = 4.0
 #: Texts of each kind that a fit uses at most, about; more are thinned out by a hash of their id.
 TRAINING_ROWS = 8_000
 
@@ -61,7 +63,7 @@ def _among(features: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
-    """Learn from the documents whose ``doc_id`` is in ``positives``, and from others as unlabelled text.
+    """Learn from the documents whose ``doc_id`` is in ``positives``, and from all as unlabelled text.
 
     ``prior`` is the share of toxic texts among all. Without positives every
     score is 0.
@@ -73,9 +75,11 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_
     draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 20))
     chosen = ids.where(draw < _share(count)).select("doc_id", F.lit(True).alias("toxic"))
     # The chosen ids number about TRAINING_ROWS, however many there are.
+    # Unlabelled text is drawn from all documents, so its share of toxic ones is the prior.
+    kinds = F.array_compact(F.array(F.when(F.col("toxic"), True), F.when(draw < _share(total), False)))
     sample = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")).join(
-        F.broadcast(chosen), "doc_id", "left").where(F.col("toxic") | (draw < _share(total)))
-    sample = saved(sample.select("text", F.coalesce("toxic", F.lit(False)).alias("toxic")), "toxicity-training")
+        F.broadcast(chosen), "doc_id", "left").select("text", F.explode(kinds).alias("toxic"))
+    sample = saved(sample, "toxicity-training")
 
     def count_features(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -85,13 +89,17 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_
                 held = np.unique(feature * 2 + toxic[piece][owner], return_counts=True)
                 yield pd.DataFrame({"feature": held[0] // 2, "toxic": held[0] % 2 == 1, "n": held[1]})
 
-    kinds = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    rate = {kind: F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)) / max(kinds.get(kind, 0), 1)
-            for kind in (True, False)}
-    # Differences between the two shares, in standard deviations, choose the features.
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+
+    def share(kind: bool):
+        return F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)) / max(sizes.get(kind, 0), 1)
+
+    # Features that toxic texts hold more often, by how many standard errors.
+    p, u = F.col("p"), F.col("u")
+    error = F.sqrt((p * (1 - p) + 1e-9) / max(sizes.get(True, 0), 1) + (u * (1 - u) + 1e-9) / max(sizes.get(False, 0), 1))
     best = sample.mapInPandas(count_features, "feature bigint, toxic boolean, n bigint").groupBy("feature").agg(
-        rate[True].alias("p"), rate[False].alias("u")).orderBy(
-        F.desc((F.col("p") - F.col("u")) / F.sqrt(F.col("p") + F.col("u") + F.lit(0.001))), "feature").limit(FEATURES)
+        share(True).alias("p"), share(False).alias("u")).withColumn("lead", (p - u) / error).where(
+        F.col("lead") > SURE).orderBy(F.desc("lead"), "feature").limit(FEATURES)
     features = np.sort(best.select("feature").toPandas()["feature"].to_numpy())
 
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,35 +123,33 @@ def _share(count: int) -> int:
     return min(1 << 20, (1 << 20) * TRAINING_ROWS // count + 1)
 
 
-def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int = 30, batch: int = 512,
+def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, batch: int = 512,
           rate: float = 0.05, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear classifier with the least non-negative positive-unlabelled risk.
 
-    Both inputs hold a row of packed bits per text. The loss is the sigmoid
-    loss, and Adam takes the steps.
+    Both inputs hold a row of packed bits per text. The loss is the
+    sigmoid loss, and Adam takes the steps.
     """
     rng = np.random.default_rng(5)
     width = positive.shape[1] * 8
     w = np.zeros(width + 1)
     w[-1] = -1.0
-    first, second, step = np.zeros_like(w), np.zeros_like(w), 0
+    first, second = np.zeros_like(w), np.zeros_like(w)
     if not len(unlabelled):
         return w[:-1], 30.0
 
-    def risk(bits: np.ndarray) -> tuple[float, np.ndarray]:
-        """Mean sigmoid loss of texts taken as harmless, and its gradient; taken as toxic, both turn round."""
+    def harmless_loss(bits: np.ndarray) -> tuple[float, np.ndarray]:
+        """Mean loss of texts taken as harmless, and its gradient; taken as toxic, both turn round."""
         x = np.unpackbits(bits, axis=1).astype(np.float32)
         loss = 1 / (1 + np.exp(-np.clip(x @ w[:-1].astype(np.float32) + w[-1], -30, 30)))
-        pull = loss * (1 - loss) / len(x)
-        return loss.mean(), np.append(pull.astype(np.float32) @ x, pull.sum())
-
-    for _ in range(epochs * max(1, len(unlabelled) // batch)):
-        p_loss, p_slope = risk(positive[rng.integers(0, len(positive), batch)])
-        u_loss, u_slope = risk(unlabelled[rng.integers(0, len(unlabelled), batch)])
-        harmless = u_slope - prior * p_slope
-        gradient = harmless - prior * p_slope if u_loss >= prior * p_loss else -harmless
+        pull = (loss * (1 - loss) / len(x)).astype(np.float32)
+        return loss.mean(), np.append(pull @ x, pull.sum())
+
+    for step in range(1, steps + 1):
+        p_loss, p_slope = harmless_loss(positive[rng.integers(0, len(positive), batch)])
+        u_loss, u_slope = harmless_loss(unlabelled[rng.integers(0, len(unlabelled), batch)])
+        gradient = u_slope - 2 * prior * p_slope if u_loss >= prior * p_loss else prior * p_slope - u_slope
         gradient[:-1] += decay * w[:-1]
-        step += 1
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         w -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
