@@ -54,12 +54,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's BPE ids, and the digest of what they decode to."""
-    ranks = tokens.multilingual_ranks()
-    encoded = tokens.encoded(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
-    return tokens.decoded(encoded.select("doc_id", "token_ids"), ranks).select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return tokens.round_tripped(docs, tokens.multilingual_ranks()).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        tokens.ids_sha256("token_ids").alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

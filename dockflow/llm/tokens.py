@@ -17,7 +17,8 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from dockflow.llm.words import chunks
 
 #: Words with one leading space, numbers, symbols and white space, as the rank files expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,6 +54,10 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[start:]
 
 
+def _ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    return np.array([i for piece in pieces(text or "") for i in encoding.encode_ordinary(piece)], "<u4")
+
+
 def encoded(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int): the ids of the whole text; empty for a null or empty text.
 
@@ -66,9 +71,9 @@ def encoded(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(vocabulary.value)
         for batch in batches:
-            yield pd.Series([
-                np.array([i for piece in pieces(t or "") for i in encoding.encode_ordinary(piece)], np.int32)
-                for t in batch], index=batch.index, dtype=object)
+            texts = batch.tolist()
+            for part in chunks(texts):
+                yield pd.Series([_ids(encoding, t).astype(np.int32) for t in texts[part]], dtype=object)
 
     return docs.withColumn("token_ids", encode.asNondeterministic()(text))
 
@@ -81,16 +86,31 @@ def decoded(docs: DataFrame, ranks: str, token_ids: str = "token_ids") -> DataFr
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(vocabulary.value)
         for batch in batches:
-            yield pd.Series([b"" if ids is None else encoding.decode_bytes(ids.tolist()) for ids in batch],
-                            index=batch.index, dtype=object)
+            yield pd.Series([b"" if ids is None else encoding.decode_bytes(ids.tolist()) for ids in batch], dtype=object)
 
     return docs.withColumn("decoded", decode.asNondeterministic()(token_ids))
 
 
-@F.pandas_udf(StringType())
-def ids_sha256(ids: pd.Series) -> pd.Series:
-    """Digest of ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda row: hashlib.sha256(np.asarray(row, "<u4").tobytes()).hexdigest())
+def round_tripped(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+    """Encode and decode each text in one pass: adds ``packed_ids`` and ``decoded`` (both binary).
+
+    ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers, as
+    files of training tokens do. Texts and ids are as in :func:`encoded`.
+    """
+    vocabulary = _shared(docs, ranks)
+
+    @F.pandas_udf("packed_ids binary, decoded binary")
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoding = _encoding(vocabulary.value)
+        for batch in batches:
+            texts = batch.tolist()
+            for part in chunks(texts):
+                ids = [_ids(encoding, t) for t in texts[part]]
+                yield pd.DataFrame({"packed_ids": [i.tobytes() for i in ids],
+                                    "decoded": [encoding.decode_bytes(i.tolist()) for i in ids]})
+
+    return docs.withColumn("_trip", convert.asNondeterministic()(text)).withColumns(
+        {"packed_ids": F.col("_trip.packed_ids"), "decoded": F.col("_trip.decoded")}).drop("_trip")
 
 
 def _shared(docs: DataFrame, ranks: str):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
 import string
+from array import array
 
 import pytest
 import tiktoken
@@ -155,15 +155,14 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_same_bytes(spark):
     for row, text in zip(rows, texts):
         assert row.token_ids == library.encode_ordinary(text or "")
         assert bytes(row.decoded) == (text or "").encode()
+    for row in tokens.round_tripped(table(spark, texts), ranks).collect():
+        text = texts[row.doc_id] or ""
+        assert array("I", bytes(row.packed_ids)).tolist() == library.encode_ordinary(text)
+        assert bytes(row.decoded) == text.encode()
     assert encoded.columns == [*table(spark, []).columns, "token_ids"]
     assert tokens.encoded(table(spark, []), ranks).count() == 0
 
 
-def test_digest_of_ids(spark):
-    row = spark.createDataFrame([([1, 65536],)], "ids array<int>").select(tokens.ids_sha256("ids")).first()
-    assert row[0] == hashlib.sha256(bytes([1, 0, 0, 0, 0, 0, 1, 0])).hexdigest()
-
-
 # Shards ----------------------------------------------------------------------
 
 
