@@ -118,7 +118,7 @@ def newest_row_frame(pdf: pd.DataFrame, order: Sequence[str] = NEWEST_ORDER) ->
     return ranked.iloc[[-1]]
 
 
-def _ship_by_value(fn) -> None:
+def ship_by_value(fn) -> None:
     """Send this package's frame functions to Python workers by value.
 
     Workers then need pandas but not this package on their path.
@@ -153,7 +153,7 @@ def grouped_map_per_window(
     sliced = readings.withColumn("_window", window_start("timestamp", seconds)).withColumn(
         "_slice", window_start("timestamp", slice_seconds)
     )
-    _ship_by_value(fn)
+    ship_by_value(fn)
 
     def per_slice(pdf: pd.DataFrame) -> pd.DataFrame:
         parts = [fn(group[cols]) for _, group in pdf.groupby("_window", sort=False)]

@@ -11,11 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators.catalog import fit_string_widths
+from dockflow.operators.catalog import fit_string_widths, with_feed_stations
 from dockflow.operators.integrity import split_by_key
-from dockflow.schemas import STATION_KEY, STATION_WIDTHS
-from dockflow.session import read_table, run_dir, saved
+from dockflow.operators.parse import parse_readings
+from dockflow.schemas import FEED_STATION_FIELDS, STATION_KEY, STATION_WIDTHS
+from dockflow.session import read_table, run_dir, saved, table_path
 from dockflow.sources.catalog import catalog_json_scan
+from dockflow.sources.log import read_log
 from dockflow.sources.sinks import replace_table
 
 STATION_COLUMNS = ["city", "number", "name", "address", "latitude", "longitude"]
@@ -60,3 +62,17 @@ def catalog_load_job(spark: SparkSession, root: str) -> DataFrame:
 def catalog_load_with_widths(spark: SparkSession, root: str) -> DataFrame:
     """The loaded stations table with strings cut to the declared widths."""
     return _run(spark, root, True, "catalog_load_widths")
+
+
+def refresh_catalog(stations: DataFrame, log: DataFrame, files: DataFrame, path: str) -> None:
+    """Write ``stations``, completed by those that the log names in a city of the catalog files, to ``path``."""
+    completed = with_feed_stations(stations, parse_readings(log, FEED_STATION_FIELDS), files.select("city"))
+    replace_table(completed, path)
+
+
+def catalog_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stations table completed from the live feed, so that facts of new stations are not rejected."""
+    path = run_dir(spark, "catalog_refresh") + "/stations"
+    refresh_catalog(catalog_load_job(spark, root), read_log(spark, table_path(root, "snapshot_log")),
+                    read_table(spark, root, "catalog_files"), path)
+    return spark.read.parquet(path)

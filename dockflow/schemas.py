@@ -45,6 +45,21 @@ BATCH_READING_FIELDS = T.StructType(
     ]
 )
 
+
+def reading_fields(*names: str) -> T.StructType:
+    """The named fields of a reading, in the feed's order."""
+    return T.StructType([f for f in READING_FIELDS.fields if f.name in names])
+
+
+# What the feed tells of a station itself, for stations that the catalog lacks.
+FEED_STATION_FIELDS = T.StructType(
+    [READING_FIELDS[name] for name in ("number", "contract_name", "name", "last_update")]
+    + [
+        T.StructField("address", T.StringType()),
+        T.StructField("position", T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])),
+    ]
+)
+
 # Position of a reading in the log; together with the fields it orders readings.
 READING_POSITION = ["timestamp", "partition", "offset", "pos"]
 
