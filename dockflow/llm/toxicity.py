@@ -25,7 +25,7 @@ STEMS = (4, 5)
 #: Features that the classifier looks at.
 FEATURES = 256
 #: Standard errors by which a feature must be more frequent in toxic texts.
-SURE = 4.0
+SURE = 1.5
 #: Texts of each kind that a fit uses at most, about; more are thinned out by a hash of their id.
 TRAINING_ROWS = 8_000
 
