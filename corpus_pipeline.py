@@ -15,8 +15,13 @@ from dockflow.session import read_table, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents written in a language; those without a letter, null texts included, go."""
+    """Documents written in a language; those without a letter, null texts included, go.
+
+    The same holds when no document names its language, so that none can be learned.
+    """
     model = language.fit(docs, "text", "lang", "doc_id")
+    if not model.languages:
+        return docs.where(language.has_letter("text"))
     found = language.with_language(docs.select(F.struct("*").alias("doc"), "text"), model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
 

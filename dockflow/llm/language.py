@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.words import chunks
@@ -103,6 +103,16 @@ def fit(docs: DataFrame, text: str, lang: str, row_id: str) -> LanguageModel:
     return LanguageModel(languages, np.vstack([shares, np.zeros((1, len(languages)))]).astype(np.float32))
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text holds a letter, as ``ngrams`` counts them; false for null texts."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return found(text)
+
+
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (its probability) to each document."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
