@@ -1,11 +1,10 @@
-"""Documents whose sets of word runs overlap, found with a forest of MinHash tries.
-
-Each tree of the forest labels a document with a row of MinHash values and
-sorts the documents by label, as a trie of prefixes. Documents that share a
-node of some tree are candidates. The depth of the nodes is shortened from
-the whole label until a pair at the threshold shares one with the target
-probability. Candidates that hang together are then compared with each other
-exactly.
+"""Documents whose sets of word runs overlap, found with banded MinHash.
+
+Each document gets TREES bands of MinHash values, hashed to one number per
+band. Documents that agree in some band are candidates. A band holds as many
+values as it can while a pair at the threshold still agrees in one with the
+target probability. Candidates that hang together are then compared with each
+other exactly.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from dockflow.llm.components import connected_components
 from dockflow.llm.words import FOLDED_WORDS, chunks, split_words
 from dockflow.session import saved
 
+#: Bands of each document, and the most MinHash values that a band holds.
 TREES = 24
 LABEL = 12
 #: Weight of the documents that are compared in one block; a document weighs its words plus ROW.
@@ -31,7 +31,7 @@ _multipliers = np.random.default_rng(7).integers(0, 2**63, TREES * LABEL, dtype=
 
 
 def shared_depth(threshold: float, recall: float, trees: int = TREES, label: int = LABEL) -> int:
-    """Greatest prefix length at which a pair at the threshold meets in some tree with the target probability."""
+    """Most values per band at which a pair at the threshold agrees in some band with the target probability."""
     depth = label
     while depth > 1 and 1 - (1 - threshold**depth) ** trees < recall:
         depth -= 1
