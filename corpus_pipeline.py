@@ -19,7 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     The same holds when no document names its language, so that none can be learned.
     """
-    model = language.fit(docs, "text", "lang", "doc_id")
+    model = language.fit(docs, "text", "lang")
     if not model.languages:
         return docs.where(language.has_letter("text"))
     found = language.with_language(docs.select(F.struct("*").alias("doc"), "text"), model)

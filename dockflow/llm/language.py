@@ -16,8 +16,6 @@ from dockflow.llm.words import chunks
 BUCKETS = 1 << 15
 LONGEST = 3
 SMOOTHING = 0.1
-#: Documents that a fit uses at most, about; more are thinned out by a hash of their id.
-TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 
 
@@ -70,16 +68,14 @@ class LanguageModel:
         return languages, scores
 
 
-def fit(docs: DataFrame, text: str, lang: str, row_id: str) -> LanguageModel:
-    """Learn n-gram shares from documents with a non-null language.
+def fit(docs: DataFrame, text: str, lang: str, row_id: str | None = None) -> LanguageModel:
+    """Learn n-gram shares from all documents with a non-null language.
 
-    Memory grows with the number of languages: 256 kB for each.
+    Every document counts, so a rare language is learned from a table of any
+    size. Memory grows with the number of languages: 256 kB for each.
+    ``row_id`` has no effect; callers may still name it.
     """
     known = docs.where(F.col(lang).isNotNull())
-    total = known.count()
-    if total > TRAINING_ROWS:
-        draw = F.pmod(F.xxhash64(F.lit("language"), row_id), F.lit(1 << 20))
-        known = known.where(draw < (1 << 20) * TRAINING_ROWS // total)
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}

@@ -105,7 +105,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of each document, learned from the named languages of two thirds of the table."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
-    model = language.fit(docs.where(~_held_out(3, 1)), "text", "lang", "doc_id")
+    model = language.fit(docs.where(~_held_out(3, 1)), "text", "lang")
     return language.with_language(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score")
 

@@ -313,5 +313,14 @@ def test_languages_are_told_apart_and_texts_without_letters_are_not(spark):
     assert language.with_language(docs, empty).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_languages_with_one_document_are_learned_from_a_large_table(spark):
+    rare = [f"r{k}" for k in range(10)]
+    often = spark.range(100_000).select("id", F.lit("abc").alias("text"), F.lit("aa").alias("lang"))
+    once = spark.createDataFrame([(-1 - k, chr(0x4E00 + k) * 3, lang) for k, lang in enumerate(rare)], often.schema)
+    model = language.fit(often.union(once), "text", "lang", "id")
+    assert model.languages == ["aa", *rare]
+    assert model.predict([chr(0x4E00 + k) * 3 for k in range(10)])[0] == rare
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokens.multilingual_ranks().startswith(os.environ["TOKENIZER_DIR"])
