@@ -38,7 +38,8 @@ def judged(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url: st
     all subdomains if the url's path starts with the rule's. The longest host
     and path together win, then the longer host, then ``block``. A url
     without a rule, null urls included, gets a null ``rule`` and ``default``.
-    Repeated rows give repeated results.
+    Repeated rows give repeated results, and pages without an id are judged
+    like others.
 
     Urls are written out only in the shapes that rules have (host labels and
     path length), so their number depends on the rules and not on the url.
@@ -62,7 +63,9 @@ def judged(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url: st
     matches = expressions.withColumn("prefix", F.substring("digest", 1, PREFIX)).join(known, "prefix").where(
         "digest = rule_digest")
     rank = F.struct(F.length("rule"), "host_length", F.col("rule_verdict") == "block")
-    best = matches.groupBy("page_id", "url").agg(F.max_by(F.struct("rule", "rule_verdict"), rank).alias("best"))
-    return urls.join(best, ["page_id", "url"], "left").select(
+    best = matches.groupBy(F.col("page_id").alias("best_id"), F.col("url").alias("best_url")).agg(
+        F.max_by(F.struct("rule", "rule_verdict"), rank).alias("best"))
+    same = F.col("page_id").eqNullSafe(F.col("best_id")) & (F.col("url") == F.col("best_url"))
+    return urls.join(best, same, "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict"))

@@ -223,6 +223,15 @@ def test_the_longest_rule_decides(spark):
     assert url_rules.judged(pages.limit(0), none).count() == 0
 
 
+def test_pages_without_an_id_are_judged_by_their_url(spark):
+    pages = spark.createDataFrame([(None, "http://a.net/"), (None, "http://a.org/"), (None, "http://a.net/"), (1, "http://a.net/")],
+                                  "page_id bigint, url string")
+    rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
+    got = [(r.page_id, r.host, r.rule, r.verdict) for r in url_rules.judged(pages, rules).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(None, "a.net", "net/", "block")] * 2 + [(None, "a.org", None, "allow"), (1, "a.net", "net/", "block")], key=str)
+
+
 # Lines -------------------------------------------------------------------------
 
 
