@@ -22,9 +22,7 @@ from dockflow.session import saved
 BUCKETS = 1 << 20
 #: Beginnings of words, in bytes, that are features beside whole words.
 STEMS = (4, 5)
-#: Features that the classifier looks at.
-FEATURES = 256
-#: Standard errors by which a feature must be more frequent in toxic texts.
+#: Standard errors by which a feature must be more frequent in toxic texts; the classifier looks at all that are.
 SURE = 1.5
 #: Texts of each kind that a fit uses at most, about; more are thinned out by a hash of their id.
 TRAINING_ROWS = 8_000
@@ -99,7 +97,7 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_
     error = F.sqrt((p * (1 - p) + 1e-9) / max(sizes.get(True, 0), 1) + (u * (1 - u) + 1e-9) / max(sizes.get(False, 0), 1))
     best = sample.mapInPandas(count_features, "feature bigint, toxic boolean, n bigint").groupBy("feature").agg(
         share(True).alias("p"), share(False).alias("u")).withColumn("lead", (p - u) / error).where(
-        F.col("lead") > SURE).orderBy(F.desc("lead"), "feature").limit(FEATURES)
+        F.col("lead") > SURE)
     features = np.sort(best.select("feature").toPandas()["feature"].to_numpy())
 
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,46 +106,45 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_
             for piece in chunks(texts, 16 << 20):
                 feature, owner = text_features(texts[piece])
                 at, known = _among(features, feature)
-                bits = np.zeros((len(texts[piece]), FEATURES), bool)
-                bits[owner[known], at[known]] = True
-                yield pd.DataFrame({"toxic": part["toxic"].to_numpy()[piece], "bits": [b.tobytes() for b in np.packbits(bits, axis=1)]})
+                ends = np.searchsorted(owner[known], np.arange(1, len(texts[piece])))
+                held = np.split(at[known].astype(np.int32), ends)
+                yield pd.DataFrame({"toxic": part["toxic"].to_numpy()[piece], "held": [h.tobytes() for h in held]})
 
-    rows = sample.mapInPandas(encode, "toxic boolean, bits binary").toPandas().sort_values(["toxic", "bits"])
-    bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1)
-    toxic = rows["toxic"].to_numpy()
-    weights, bias = train(bits[toxic], bits[~toxic], prior)
-    return ToxicityModel(features, weights[: len(features)], bias)
+    rows = sample.mapInPandas(encode, "toxic boolean, held binary").toPandas().sort_values(["toxic", "held"])
+    positive, unlabelled = ([np.frombuffer(h, np.int32) for h in rows["held"][rows["toxic"] == kind]] for kind in (True, False))
+    return ToxicityModel(features, *train(positive, unlabelled, len(features), prior))
 
 
 def _share(count: int) -> int:
     return min(1 << 20, (1 << 20) * TRAINING_ROWS // count + 1)
 
 
-def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, batch: int = 512,
-          rate: float = 0.05, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+def train(positive: Sequence[np.ndarray], unlabelled: Sequence[np.ndarray], width: int, prior: float, steps: int = 600,
+          batch: int = 512, rate: float = 0.05, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear classifier with the least non-negative positive-unlabelled risk.
 
-    Both inputs hold a row of packed bits per text. The loss is the
+    Both inputs hold, for each text, which of the ``width`` features it has. The loss is the
     sigmoid loss, and Adam takes the steps.
     """
     rng = np.random.default_rng(5)
-    width = positive.shape[1] * 8
     w = np.zeros(width + 1)
     w[-1] = -1.0
     first, second = np.zeros_like(w), np.zeros_like(w)
     if not len(unlabelled):
         return w[:-1], 30.0
 
-    def harmless_loss(bits: np.ndarray) -> tuple[float, np.ndarray]:
+    def harmless_loss(texts: Sequence[np.ndarray]) -> tuple[float, np.ndarray]:
         """Mean loss of texts taken as harmless, and its gradient; taken as toxic, both turn round."""
-        x = np.unpackbits(bits, axis=1).astype(np.float32)
-        loss = 1 / (1 + np.exp(-np.clip(x @ w[:-1].astype(np.float32) + w[-1], -30, 30)))
-        pull = (loss * (1 - loss) / len(x)).astype(np.float32)
-        return loss.mean(), np.append(pull @ x, pull.sum())
+        picked = [texts[k] for k in rng.integers(0, len(texts), batch)]
+        feature, text = np.concatenate(picked), np.repeat(np.arange(batch), [len(p) for p in picked])
+        sums = np.bincount(text, w[feature], minlength=batch) + w[-1]
+        loss = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+        pull = loss * (1 - loss) / batch
+        return loss.mean(), np.append(np.bincount(feature, pull[text], minlength=width), pull.sum())
 
     for step in range(1, steps + 1):
-        p_loss, p_slope = harmless_loss(positive[rng.integers(0, len(positive), batch)])
-        u_loss, u_slope = harmless_loss(unlabelled[rng.integers(0, len(unlabelled), batch)])
+        p_loss, p_slope = harmless_loss(positive)
+        u_loss, u_slope = harmless_loss(unlabelled)
         gradient = u_slope - 2 * prior * p_slope if u_loss >= prior * p_loss else prior * p_slope - u_slope
         gradient[:-1] += decay * w[:-1]
         first = 0.9 * first + 0.1 * gradient

@@ -64,6 +64,14 @@ def test_toxic_words_are_learned_from_positives_and_unlabelled_text(spark):
     assert all(r.score < 0.01 for r in toxicity.scored(odd, harmless).collect())
 
 
+def test_a_large_toxic_vocabulary_is_learned_whole(spark):
+    insults = ["".join(rng.choices("pqrstuvwxyz", k=6)) for _ in range(200)]
+    rows = [(i, prose() + " " + " ".join(rng.sample(insults, 6)) if i % 5 == 0 else prose()) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = toxicity.fit(docs, docs.where("doc_id % 5 = 0").select("doc_id"), 0.2)
+    assert np.mean(model.score([w.encode() for w in insults]) > model.score([b""])) > 0.9
+
+
 def test_binomial_bound_is_exact():
     def tail(k, n, p):
         return sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1))
