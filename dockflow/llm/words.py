@@ -26,6 +26,7 @@ def _word_bytes() -> np.ndarray:
 FOLDED_WORDS = _word_bytes()
 #: Everything but ASCII white space, unchanged; 0 separates.
 SPACED_WORDS = np.where((_codes == 32) | ((_codes >= 9) & (_codes <= 13)), 0, _codes).astype(np.uint8)
+SPACED_WORDS[0] = 32  # NUL belongs to words; it takes the code of the space, which none holds
 
 _rng = np.random.default_rng(20240917)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)

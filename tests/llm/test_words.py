@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from dockflow.llm.statistics import text_counts
 from dockflow.llm.words import FOLDED_WORDS, SPACED_WORDS, chunks, split_words
 
-TEXTS = st.lists(st.one_of(st.none(), st.text(alphabet="aAbé1 \n\t.#", max_size=60)), max_size=6)
+TEXTS = st.lists(st.one_of(st.none(), st.text(alphabet="aAbé1 \n\t.#\x00", max_size=60)), max_size=6)
 
 
 def plain_words(text, pattern):
