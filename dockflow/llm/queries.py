@@ -14,6 +14,7 @@ from dockflow.llm import (
     language,
     line_dedup,
     near_duplicates,
+    page_text,
     quality_model,
     quality_rules,
     sharding,
@@ -87,6 +88,12 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_rules.judged(read_table(spark, root, "pages"), rules)
 
 
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each page, without the template of its site."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return page_text.with_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _held_out(folds: int, fold: int):
     """Whether a document belongs to the part of the table that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
