@@ -22,8 +22,11 @@ from dockflow.session import saved
 BUCKETS = 1 << 20
 #: Beginnings of words, in bytes, that are features beside whole words.
 STEMS = (4, 5)
-#: Standard errors by which a feature must be more frequent in toxic texts; the classifier looks at all that are.
-SURE = 1.5
+#: Standard errors by which a feature must be more frequent in toxic texts. Few texts need a low threshold to find
+#: anything, many need a high one against chance, so a fit takes the one with the least risk on texts kept apart.
+LEADS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0, 7.0)
+#: One of this many training texts is kept apart to compare thresholds.
+FOLDS = 4
 #: Texts of each kind that a fit uses at most, about; more are thinned out by a hash of their id.
 TRAINING_ROWS = 8_000
 
@@ -75,8 +78,9 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_
     # The chosen ids number about TRAINING_ROWS, however many there are.
     # Unlabelled text is drawn from all documents, so its share of toxic ones is the prior.
     kinds = F.array_compact(F.array(F.when(F.col("toxic"), True), F.when(draw < _share(total), False)))
+    apart = F.coalesce(F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(FOLDS)) == 0, F.lit(False))
     sample = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")).join(
-        F.broadcast(chosen), "doc_id", "left").select("text", F.explode(kinds).alias("toxic"))
+        F.broadcast(chosen), "doc_id", "left").select("text", apart.alias("apart"), F.explode(kinds).alias("toxic"))
     sample = saved(sample, "toxicity-training")
 
     def count_features(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,7 +91,8 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_
                 held = np.unique(feature * 2 + toxic[piece][owner], return_counts=True)
                 yield pd.DataFrame({"feature": held[0] // 2, "toxic": held[0] % 2 == 1, "n": held[1]})
 
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    learned = sample.where("not apart").drop("apart")
+    sizes = {r["toxic"]: r["count"] for r in learned.groupBy("toxic").count().collect()}
 
     def share(kind: bool):
         return F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)) / max(sizes.get(kind, 0), 1)
@@ -95,10 +100,11 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_
     # Features that toxic texts hold more often, by how many standard errors.
     p, u = F.col("p"), F.col("u")
     error = F.sqrt((p * (1 - p) + 1e-9) / max(sizes.get(True, 0), 1) + (u * (1 - u) + 1e-9) / max(sizes.get(False, 0), 1))
-    best = sample.mapInPandas(count_features, "feature bigint, toxic boolean, n bigint").groupBy("feature").agg(
+    best = learned.mapInPandas(count_features, "feature bigint, toxic boolean, n bigint").groupBy("feature").agg(
         share(True).alias("p"), share(False).alias("u")).withColumn("lead", (p - u) / error).where(
-        F.col("lead") > SURE)
-    features = np.sort(best.select("feature").toPandas()["feature"].to_numpy())
+        F.col("lead") > LEADS[0])
+    leading = best.select("feature", "lead").toPandas().sort_values("feature")
+    features, lead = leading["feature"].to_numpy(), leading["lead"].to_numpy()
 
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -108,13 +114,41 @@ def fit(docs: DataFrame, positives: DataFrame, prior: float, doc_id: str = "doc_
                 at, known = _among(features, feature)
                 ends = np.searchsorted(owner[known], np.arange(1, len(texts[piece])))
                 held = np.split(at[known].astype(np.int32), ends)
-                yield pd.DataFrame({"toxic": part["toxic"].to_numpy()[piece], "held": [h.tobytes() for h in held]})
-
-    rows = sample.mapInPandas(encode, "toxic boolean, held binary").toPandas().sort_values(["toxic", "held"])
-    positive, unlabelled = ([np.frombuffer(h, np.int32) for h in rows["held"][rows["toxic"] == kind]] for kind in (True, False))
+                yield pd.DataFrame({"toxic": part["toxic"].to_numpy()[piece], "apart": part["apart"].to_numpy()[piece],
+                                    "held": [h.tobytes() for h in held]})
+
+    rows = sample.mapInPandas(encode, "toxic boolean, apart boolean, held binary").toPandas().sort_values(
+        ["toxic", "apart", "held"])
+    held = [np.frombuffer(h, np.int32) for h in rows["held"]]
+    chosen_lead = _best_lead(held, rows["toxic"].to_numpy(), rows["apart"].to_numpy(), lead, prior)
+    held = _narrowed(held, lead > chosen_lead)
+    features = features[lead > chosen_lead]
+    positive, unlabelled = ([h for h, toxic in zip(held, rows["toxic"]) if toxic == kind] for kind in (True, False))
     return ToxicityModel(features, *train(positive, unlabelled, len(features), prior))
 
 
+def _narrowed(held: Sequence[np.ndarray], kept: np.ndarray) -> list[np.ndarray]:
+    """Features of each text among the kept ones, numbered anew."""
+    number = np.cumsum(kept) - 1
+    return [number[h[kept[h]]] for h in held]
+
+
+def _best_lead(held: Sequence[np.ndarray], toxic: np.ndarray, apart: np.ndarray, lead: np.ndarray, prior: float) -> float:
+    """The threshold of LEADS whose classifier has the least risk on texts kept apart; the lowest if there are none."""
+    groups = [np.flatnonzero((toxic == kind) & (apart == side)) for side in (False, True) for kind in (True, False)]
+    if not all(map(len, groups)):
+        return LEADS[0]
+    risks = []
+    for least in LEADS:
+        narrow = _narrowed(held, lead > least)
+        positive, unlabelled, *tested = ([narrow[i] for i in group] for group in groups)
+        weights, bias = train(positive, unlabelled, int((lead > least).sum()), prior)
+        # Mean scores of toxic and of unlabelled texts.
+        p, u = (np.mean([1 / (1 + np.exp(-np.clip(weights[h].sum() + bias, -30, 30))) for h in texts]) for texts in tested)
+        risks.append(prior * (1 - p) + max(u - prior * p, 0))
+    return LEADS[int(np.argmin(risks))]
+
+
 def _share(count: int) -> int:
     return min(1 << 20, (1 << 20) * TRAINING_ROWS // count + 1)
 

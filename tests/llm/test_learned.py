@@ -72,6 +72,19 @@ def test_a_large_toxic_vocabulary_is_learned_whole(spark):
     assert np.mean(model.score([w.encode() for w in insults]) > model.score([b""])) > 0.9
 
 
+def test_thousands_of_toxic_texts_with_many_rare_words_are_learned(spark):
+    insults = ["".join(rng.choices("pqrstuvwxyz", k=6)) for _ in range(40)]
+
+    def rare():
+        return " ".join("".join(rng.choices("fghijklm", k=7)) for _ in range(40))
+
+    rows = [(i, f"{prose(20)} {rare()} {' '.join(rng.sample(insults, 4)) if i % 4 == 0 else ''}") for i in range(18_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    model = toxicity.fit(docs.where("doc_id < 16000"), docs.where("doc_id % 4 = 0 and doc_id < 16000"), 0.25)
+    scores = model.score([text.encode() for _, text in rows[16_000:]])
+    assert np.mean((scores >= 0.5) == (np.arange(16_000, 18_000) % 4 == 0)) > 0.95
+
+
 def test_binomial_bound_is_exact():
     def tail(k, n, p):
         return sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1))
