@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.operators.catalog import fit_string_widths, with_feed_stations
 from dockflow.operators.integrity import split_by_key
 from dockflow.operators.parse import parse_readings
+from dockflow.operators.validity import as_of, catalog_history
 from dockflow.schemas import FEED_STATION_FIELDS, STATION_KEY, STATION_WIDTHS
 from dockflow.session import read_table, run_dir, saved, table_path
 from dockflow.sources.catalog import catalog_json_scan
@@ -76,3 +77,13 @@ def catalog_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     refresh_catalog(catalog_load_job(spark, root), read_log(spark, table_path(root, "snapshot_log")),
                     read_table(spark, root, "catalog_files"), path)
     return spark.read.parquet(path)
+
+
+def catalog_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history of the stations table: every entry with the span in which it was valid."""
+    return saved(catalog_history(read_table(spark, root, "catalog_deliveries")), "catalog-history")
+
+
+def facts_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every hourly fact of the history with its station's name and place as they were at that hour."""
+    return as_of(read_table(spark, root, "bike_hours"), catalog_history_job(spark, root))
