@@ -26,7 +26,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def json_array_size(text) -> Column:
     """Number of top-level elements when ``text`` is one JSON array, else null."""
-    return F.size(fast_array_elements(text))
+    return F.array_size(fast_array_elements(text))
 
 
 def json_array_elements(text) -> Column:

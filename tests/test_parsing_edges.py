@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from dockflow.functions.payload import decoded_text, json_array_elements
+from dockflow.functions.payload import decoded_text, json_array_elements, json_array_size
 from dockflow.functions.timeparts import local_date, local_hour, utc_date, utc_hour
 from dockflow.operators.filters import filter_contract_in
 from dockflow.operators.lookup import status_flags
@@ -181,3 +181,13 @@ def test_implausible_times_add_no_days_to_durations(spark):
     ])
     rows = station_status_durations(parse_readings(log)).collect()
     assert [(r["date"], r["duration_ms"]) for r in rows] == [(dt.date(2024, 1, 1), 60_000)]
+
+
+def test_a_message_that_is_no_array_is_reported_with_ansi_mode_off(spark):
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        sizes = spark.createDataFrame([('{"x":1}',), ("[1,2]",), (None,)], "text string").select(json_array_size("text"))
+        assert [r[0] for r in sizes.collect()] == [None, 2, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
