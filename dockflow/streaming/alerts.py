@@ -20,8 +20,9 @@ from dockflow.operators.latest import ship_by_value
 from dockflow.streaming.live import stream_trigger
 
 MINUTE = 60_000_000
-#: How long reports stay in the state; older ones that arrive later are ignored.
-KEPT = 3 * 24 * 60 * MINUTE
+#: How long reports stay in the state; older ones that arrive later are ignored. A station's clock may be 30 days
+#: behind its message and another's an hour ahead, and messages may be stored up to 23 hours late.
+KEPT = 31 * 24 * 60 * MINUTE
 
 REPORT = ["last_update", "timestamp", "partition", "offset", "pos", "available_bikes"]
 ALERT = ["empty_since", "alert_at", "refilled_at"]
