@@ -21,7 +21,7 @@ from dockflow.session import read_table, run_dir, table_path
 from dockflow.sources.catalog import station_list_scan
 from dockflow.sources.log import log_stream_source as _log_stream
 from dockflow.sources.log import read_log
-from dockflow.streaming import windowed
+from dockflow.streaming import feed, versions, windowed
 from dockflow.streaming.live import live_readings, live_snapshot_stream, snapshot_scan as _snapshot_scan
 
 
@@ -146,3 +146,23 @@ def resume_live_snapshot(spark: SparkSession, log_path: str, out: str) -> DataFr
     finish(live_snapshot_stream(_log_stream(spark, log_path), f"{out}/snapshot", f"{out}/checkpoint",
                                 available_now=True, counts_path=f"{out}/batch_counts"))
     return _snapshot_scan(spark, f"{out}/snapshot")
+
+
+def publish_versions(spark: SparkSession, log_path: str, out: str) -> str:
+    """Start (or resume from the checkpoint in ``out``) the versioned snapshot over what has arrived; its folder."""
+    finish(versions.snapshot_version_stream(_log_stream(spark, log_path), f"{out}/snapshot", f"{out}/checkpoint",
+                                            available_now=True))
+    return f"{out}/snapshot"
+
+
+def live_snapshot_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """The live snapshot of each day of the log, published in whole versions and read back."""
+    out = run_dir(spark, "snapshot_versions")
+    return versions.all_versions(spark, publish_versions(spark, table_path(root, "snapshot_log"), out))
+
+
+def resume_feed(spark: SparkSession, folder: str, out: str, start: str) -> DataFrame:
+    """Start (or resume from the checkpoint in ``out``) taking documents from a folder; all received so far."""
+    finish(feed.receive_documents(feed.feed_folder_source(spark, folder), f"{out}/received", f"{out}/checkpoint",
+                                  start, available_now=True))
+    return feed.received_documents(spark, f"{out}/received")
