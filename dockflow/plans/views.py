@@ -17,6 +17,7 @@ from dockflow.functions.timeparts import local_date, local_hour, utc_date, utc_h
 from dockflow.operators import history as hist
 from dockflow.operators import integrity, latest, reports, rollup
 from dockflow.operators.catalog import fit_string_widths as _fit_widths
+from dockflow.operators.feed_fields import feed_schema
 from dockflow.operators.filters import filter_contract_eq
 from dockflow.operators.ids import fact_ids
 from dockflow.operators.parse import log_elements
@@ -240,6 +241,11 @@ def implausible_time_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.implausible_time_report(logs[0].unionByName(logs[1], allowMissingColumns=True))
 
 
+def feed_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the feed carries, with its types, how many elements have it, and since and until when."""
+    return feed_schema(log(spark, root))
+
+
 def messages_per_city_day(spark: SparkSession, root: str) -> DataFrame:
     """Messages, unusable messages and readings per UTC ingest day and city, for volume monitoring."""
     return reports.messages_per_city_day(log(spark, root))
