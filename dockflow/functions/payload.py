@@ -37,8 +37,8 @@ def json_array_elements(text) -> Column:
     quotes and a JSON null as SQL null. Messages that may hold such elements
     (rare) are also split by the variant reader, which knows the type of every
     element; objects keep the text of the fast split. The variant reader
-    rejects a message with a repeated object key. There a string counts as
-    one unless it reads like a number, a truth value or an array.
+    rejects a message with a repeated object key. There the strings are told
+    from other elements by a second fast split, see :func:`_with_marked_strings`.
     """
     return exact_array_elements(text, fast_array_elements(text))
 
@@ -55,6 +55,11 @@ def fast_array_elements(text) -> Column:
     return F.when(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, field)
 
 
+def _with_marked_strings(text: Column) -> Column:
+    """JSON text with every string, names included, replaced by the string ``s``, which no other value reads like."""
+    return F.regexp_replace(F.regexp_replace(text, r"(?s)\\.", ""), '"[^"]*"', '"s"')
+
+
 def exact_array_elements(text, fast) -> Column:
     """:func:`json_array_elements` from the text and its fast split.
 
@@ -66,8 +71,8 @@ def exact_array_elements(text, fast) -> Column:
     needs_exact = F.exists(f, lambda e: e.isNull() | ~e.startswith("{")) | t.contains('"{') | t.contains('"\\u007')
     typed = F.try_variant_get(F.try_parse_json(t), "$", "array<variant>")
     exact = F.zip_with(f, typed, lambda e, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), e).otherwise(F.to_json(v)))
-    quoted = F.transform(f, lambda e: F.when(e.isNull(), "null").when(
-        e.rlike(r"^(\{|\[|-?\d|true$|false$)"), e).otherwise(F.regexp_extract(F.to_json(F.array(e)), r"(?s)^\[(.*)\]$", 1)))
+    quoted = F.zip_with(f, fast_array_elements(_with_marked_strings(t)), lambda e, marked: F.when(e.isNull(), "null").when(
+        marked == "s", F.regexp_extract(F.to_json(F.array(e)), r"(?s)^\[(.*)\]$", 1)).otherwise(e))
     return F.when(needs_exact, F.when(typed.isNull(), quoted).otherwise(exact)).otherwise(f)
 
 

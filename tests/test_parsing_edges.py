@@ -191,3 +191,13 @@ def test_a_message_that_is_no_array_is_reported_with_ansi_mode_off(spark):
         assert [r[0] for r in sizes.collect()] == [None, 2, None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_strings_stay_strings_beside_an_object_with_a_repeated_key(spark):
+    # Made-up messages: the strings read like numbers, truth values, arrays and objects.
+    texts = [r'[{"a":1,"a":2},"7","{\"number\":5}"]',
+             r'[{"a":1,"a":"x\"]\\"},"true",true,"[1]",[1,"s"],null,"s","a\\",7.5,"","null","{}"]']
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(json_array_elements("t")).collect()]
+    assert [[json.loads(e) for e in elements[1:]] for elements in got] == [json.loads(t)[1:] for t in texts]
+    readings = parse_readings(log_df(spark, [message(0, at(0), texts[0])])).collect()
+    assert [r.number for r in readings] == [None, None, None]
