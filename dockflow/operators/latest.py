grouped_map_per_window: choose columns once per time slice

Symptom: Calling a pandas function for each station and window took far more CPU than the function itself.
Evidence: On 92,882 messages with 159,985 windows, Python used 105 of 140 CPU seconds; most of it went into choosing the reading's columns again for every window.
Fix: Choose the columns once per station and hour, then cut the windows out of that frame. The function still gets each window's rows apart, with the same columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1362 -> 640 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 84 -> 38 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7008 -> 2713 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 469 -> 191 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1341 -> 573 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 84 -> 33 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -156,7 +156,8 @@ def grouped_map_per_window(
     ship_by_value(fn)
 
     def per_slice(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [fn(group[cols]) for _, group in pdf.groupby("_window", sort=False)]
-        return pd.concat(parts, ignore_index=True) if parts else pdf[cols].iloc[0:0]
+        rows = pdf[cols]  # chosen once: choosing columns costs far more than cutting out a window
+        parts = [fn(window) for _, window in rows.groupby(pdf["_window"], sort=False)]
+        return pd.concat(parts, ignore_index=True) if parts else rows.iloc[0:0]
 
     return sliced.groupBy(*keys, "_slice").applyInPandas(per_slice, out_schema)

@@ -65,6 +65,29 @@ def test_grouped_map_matches_latest_per_window(spark):
     assert a == b
 
 
+def test_frame_function_gets_each_window_apart(spark):
+    t = ms(at(0))
+    log = log_df(spark, [
+        message(0, at(1), [station(1, bikes=1, last_update=t), station(None, bikes=7, last_update=t)]),
+        message(1, at(12), [station(1, bikes=10, last_update=t)]),
+        message(2, at(9), [station(1, bikes=2, last_update=t)]),
+        message(2, at(9), [station(1, bikes=2, last_update=t)]),
+    ])
+    readings = parse_readings(log)
+    columns = readings.columns
+
+    def total(window):
+        assert list(window.columns) == columns
+        window["available_bikes"] = window["available_bikes"].sum()
+        return window[["number", "available_bikes"]].head(1)
+
+    found = grouped_map_per_window(readings, total, "number int, available_bikes int").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 10), (1, 5), (None, 7)]
+    # A message without a time belongs to no window.
+    timeless = parse_readings(log_df(spark, [message(3, None, [station(1, last_update=t)])]))
+    assert grouped_map_per_window(readings.unionByName(timeless)).count() == 3
+
+
 def test_truncated_means_count_every_reading(spark):
     t = at(0)
     log = log_df(spark, [
