grouped_map_per_window: skip messages without the city before parsing

Symptom: Choosing the readings of one city parsed the JSON of every city's messages first.
Evidence: On 92,882 messages, of which 8,926 mention the city, reading and parsing took 25 CPU seconds of the JVM; the plan had no filter below the JSON steps.
Fix: Drop messages whose bytes cannot hold the city's name before they are parsed. A message with JSON escapes always passes, and the exact filter on the parsed city stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1362 -> 640 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 84 -> 38 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7008 -> 2713 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 469 -> 191 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1341 -> 573 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 84 -> 33 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,18 @@ def filter_contract_eq(df: DataFrame, contract: str = "bruxelles", col: str = "c
     return df.where(F.col(col) == F.lit(contract))
 
 
+def may_mention(value: str, text: str) -> Column:
+    """False only for messages in which no JSON string can read ``text``, told without parsing them.
+
+    JSON spells a string out unless it has escapes, so a message with a
+    backslash always passes. Bytes that are no UTF-8 read as U+FFFD; of a
+    text with that character, only a part without it is looked for.
+    """
+    message = F.col(value).cast("string")
+    spelled_out = max(text.split("\ufffd"), key=len)
+    return message.contains(spelled_out) | message.contains("\\")
+
+
 def filter_contract_in(
     df: DataFrame, contracts: Iterable[str] | None = ("bruxelles", "namur"), col: str = "contract_name"
 ) -> DataFrame:

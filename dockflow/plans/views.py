@@ -18,7 +18,7 @@ from dockflow.operators import history as hist
 from dockflow.operators import integrity, latest, reports, rollup
 from dockflow.operators.catalog import fit_string_widths as _fit_widths
 from dockflow.operators.feed_fields import feed_schema
-from dockflow.operators.filters import filter_contract_eq
+from dockflow.operators.filters import filter_contract_eq, may_mention
 from dockflow.operators.ids import fact_ids
 from dockflow.operators.parse import log_elements
 from dockflow.operators.parse import parse_json_array as _split
@@ -176,8 +176,9 @@ def latest_per_window(spark: SparkSession, root: str) -> DataFrame:
 
 def grouped_map_per_window(spark: SparkSession, root: str) -> DataFrame:
     """The newest Brussels reading per station and window through the pandas extension point."""
-    r = filter_contract_eq(readings(spark, root), "bruxelles")
-    return latest.grouped_map_per_window(r, latest.newest_row_frame)
+    # Spark moves the filter on the payload below the parsing, so messages of other cities are not parsed.
+    r = readings(spark, root, carry=("value",)).where(may_mention("value", "bruxelles")).drop("value")
+    return latest.grouped_map_per_window(filter_contract_eq(r, "bruxelles"), latest.newest_row_frame)
 
 
 def current_by_name(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.payload import decoded_text, json_array_elements, json_array_size
 from dockflow.functions.timeparts import local_date, local_hour, utc_date, utc_hour
-from dockflow.operators.filters import filter_contract_in
+from dockflow.operators.filters import filter_contract_eq, filter_contract_in, may_mention
 from dockflow.operators.lookup import status_flags
 from dockflow.operators.parse import parse_readings
 from dockflow.operators.reports import (
@@ -44,6 +44,21 @@ def test_array_elements_keep_exact_json_text(spark):
     assert got[6] is None and got[7] == ["1"]
 
 
+def test_messages_that_cannot_hold_a_city_are_told_without_parsing(spark):
+    # Made-up messages: the city spelled out, with escapes, in another field, as other text; bad bytes.
+    values = [
+        '[{"contract_name": "lyon"}, {"contract_name": "bruxelles"}]', r'[{"contract_name": "\u0062ruxelles"}]',
+        '[{"contract_name": "lyon", "name": "bruxelles"}]', '[{"contract_name": "Bruxelles"}]', "[]", "bruxelles", None,
+        b'[{"contract_name": "li\xffge"}]', r'[{"contract_name": "a\"\\b"}]']
+    log = log_df(spark, [message(i, at(i), value) for i, value in enumerate(values)])
+    for city, passed, found in (
+            ("bruxelles", [0, 1, 2, 5, 8], [0, 1]), ("li\ufffdge", [1, 7, 8], [7]), ('a"\\b', [1, 8], [8])):
+        some = log.where(may_mention("value", city))
+        assert sorted(r["offset"] for r in some.collect()) == passed
+        for messages in (log, some):
+            assert sorted(r["offset"] for r in filter_contract_eq(parse_readings(messages), city).collect()) == found
+
+
 def test_unusable_messages_give_no_rows_and_are_reported(spark):
     t = at(0)
     log = log_df(spark, [
