live_snapshot_versions_job: parse only messages that can hold the city

Symptom: The live jobs parsed the JSON of every city's messages and then kept one city, so each batch cost CPU for all the text in the log.
Evidence: On 92,882 messages, of which 8,926 mention the city, the stage that parses took 28 of 31 CPU seconds.
Fix: Drop messages whose bytes cannot hold the city's name before they are parsed, in the function that all live jobs read through. Messages with JSON escapes always pass, and the exact filter on the parsed city stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 533 -> 289 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1941 -> 796 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 122 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 540 -> 337 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dockflow.operators.filters import filter_contract_eq
+from dockflow.operators.filters import filter_contract_eq, may_mention
 from dockflow.operators.latest import latest_per_window
 from dockflow.operators.parse import parse_readings
 from dockflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
@@ -42,8 +42,8 @@ def stream_trigger(writer: DataStreamWriter, every: str = "10 seconds", availabl
 
 
 def live_readings(log_stream: DataFrame, city: str = "bruxelles") -> DataFrame:
-    """Readings of one city from a log stream, with the ten-field schema."""
-    return filter_contract_eq(parse_readings(log_stream), city)
+    """Readings of one city from a log stream, with the ten-field schema; messages without its name are not parsed."""
+    return filter_contract_eq(parse_readings(log_stream.where(may_mention("value", city))), city)
 
 
 def snapshot_rows(readings: DataFrame, seconds: int = 10) -> DataFrame:
