feed_schema_report: list the fields of each element layout once per batch

Symptom: The report on the feed's fields spent more CPU on listing and grouping field names than on reading the messages.
Evidence: On 92,882 messages Python used 31 of 48 CPU seconds; it built a row for every field of every element and then grouped those rows by name and type.
Fix: Elements with the same names and types share one layout. Each batch counts elements and message times per layout and lists the fields of the first element of each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 745 -> 498 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 71 -> 41 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3842 -> 2225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 246 -> 144 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 776 -> 481 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 72 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,14 +29,31 @@ def field_types(element: dict) -> set[tuple[str, str]]:
     return found
 
 
+def layout(element: dict) -> tuple:
+    """Names and value types of a JSON object and of the objects in it; equal only if :func:`field_types` is."""
+    found, objects = [], [element]
+    while objects:
+        fields = objects.pop()
+        types = tuple(map(type, fields.values()))
+        found += [tuple(fields), types]
+        if dict in types:
+            objects += [value for value in fields.values() if isinstance(value, dict)]
+    return tuple(found)
+
+
 def _count_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # Only the type of a number matters, so numbers of any length are read.
     read = json.JSONDecoder(parse_int=lambda _: 0, parse_float=lambda _: 0.0, parse_constant=lambda _: 0.0, strict=False).decode
     for batch in batches:
-        rows = [(path, kind, at) for element, at in zip(batch["element"], batch["at"]) for path, kind in field_types(read(element))]
-        each = pd.DataFrame(rows, columns=["path", "type", "at"])
+        # Most elements share a few layouts, so only the first element of each layout has its fields listed.
+        firsts: dict[tuple, tuple[int, dict]] = {}
+        layouts = [firsts.setdefault(layout(element), (len(firsts), element))[0] for element in map(read, batch["element"])]
+        times = batch["at"].groupby(layouts).agg(["size", "min", "max"])
+        rows = [(*field, *seen) for (_, element), seen in zip(firsts.values(), times.itertuples(index=False))
+                for field in field_types(element)]
+        each = pd.DataFrame(rows, columns=["path", "type", "elements", "first", "last"])
         yield each.groupby(["path", "type"], as_index=False).agg(
-            elements=("at", "size"), first=("at", "min"), last=("at", "max")).astype(
+            {"elements": "sum", "first": "min", "last": "max"}).astype(
             {"elements": "int64", "first": "int64", "last": "int64"})
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
+import pandas as pd
+
+from dockflow.operators import feed_fields
 from dockflow.operators.feed_fields import feed_schema
 from dockflow.plans import views
 from helpers import at, log_df, message
@@ -45,3 +48,16 @@ def test_types_depth_and_elements_without_fields(spark):
 
 def test_an_empty_log_has_no_fields(spark):
     assert feed_schema(log_df(spark, [])).count() == 0
+
+
+def test_fields_are_listed_once_for_elements_of_the_same_layout(monkeypatch):
+    # Made-up elements: two of one layout, then the same names with other types, nested otherwise, in another order.
+    elements = ['{"a": 1, "b": {"c": 2}}', '{"a": 5, "b": {"c": 7}}', '{"a": 1, "b": {"c": "2"}}', '{"a": {"c": 2}, "b": 1}',
+                '{"b": {"c": 2}, "a": 1}', "{}"]
+    listed = []
+    monkeypatch.setattr(feed_fields, "field_types", lambda element, plain=feed_fields.field_types: listed.append(element) or plain(element))
+    (counted,) = feed_fields._count_batch([pd.DataFrame({"element": elements, "at": [4, 9, 3, 8, 5, 1]})])
+    assert len(listed) == 5
+    assert set(counted.itertuples(index=False, name=None)) == {
+        ("a", "integer", 4, 3, 9), ("a", "object", 1, 8, 8), ("a.c", "integer", 1, 8, 8), ("b", "integer", 1, 8, 8),
+        ("b", "object", 4, 3, 9), ("b.c", "integer", 3, 4, 9), ("b.c", "string", 1, 3, 3)}
